@@ -56,11 +56,15 @@ def parse_tag_texts(value: str | None) -> list[str] | None:
     return texts
 
 
-@pandas_udf("array<string>")
-def _parse_tags_udf(values: pd.Series) -> pd.Series:
+def parse_tag_batch(values: pd.Series) -> pd.Series:
+    """Vectorised form of :func:`parse_tag_texts` for one Arrow batch."""
     return values.map(parse_tag_texts)
 
 
+def _parse_tags_udf(values: Column) -> Column:
+    return pandas_udf(parse_tag_batch, "array<string>")(values)
+
+
 def _needs_parsing(hashtags: Column) -> Column:
     return hashtags.isNotNull() & ~hashtags.isin(*EMPTY_VALUES) & (F.trim(hashtags) != "")
 
