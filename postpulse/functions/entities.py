@@ -103,15 +103,56 @@ def _decode_reference(ref: Column) -> Column:
     )
 
 
-def decode_entities(text: Column) -> Column:
-    """Replace HTML character references with the characters they stand for.
-
-    Text that is not a reference, such as a lone ``&``, is kept.  Null stays null.
-    """
+# Frequent references, decoded by plain replacement when a text holds no
+# other reference.  Values are the HTML5 meanings; "amp" must come last.
+COMMON_REFERENCES = {
+    "lt": "<",
+    "gt": ">",
+    "quot": '"',
+    "apos": "'",
+    "#39": "'",
+    "nbsp": "\u00a0",
+    "copy": "\u00a9",
+    "middot": "\u00b7",
+    "amp": "&",
+}
+
+# An '&' that starts anything but a frequent reference.  An '&' followed by
+# white space, '<', '&', ';' or the end of the text can never start one.
+_OTHER_AMPERSAND = (
+    "&(?!(?:" + "|".join(COMMON_REFERENCES) + r");|[\t\n\f <&;]|$)"
+)
+
+
+def _decode_common(text: Column) -> Column:
+    # Each '&' of such a text starts a frequent reference or none at all.
+    # Replacing '&amp;' last means no replacement can create a reference that
+    # a later one would decode, so the chain equals one left-to-right pass.
+    out = text
+    for name, value in COMMON_REFERENCES.items():
+        out = F.replace(out, F.lit(f"&{name};"), F.lit(value))
+    return out
+
+
+def _decode_general(text: Column) -> Column:
     pieces = F.split(text, REFERENCE, -1)
     refs = F.regexp_extract_all(text, F.lit(REFERENCE), 0)
     decoded = F.transform(refs, _decode_reference)
     joined = F.array_join(
         F.zip_with(pieces, F.concat(decoded, F.array(F.lit(""))), lambda p, r: F.concat(p, r)), ""
     )
-    return F.when(F.instr(text, "&") > 0, joined).otherwise(text)
+    return joined
+
+
+def decode_entities(text: Column) -> Column:
+    """Replace HTML character references with the characters they stand for.
+
+    Text that is not a reference, such as a lone ``&``, is kept.  Null stays null.
+    Texts without ``&`` are returned as they are, texts with only frequent
+    references are decoded by replacement, and the rest by the general decoder.
+    """
+    return (
+        F.when(F.instr(text, "&") == 0, text)
+        .when(~text.rlike(_OTHER_AMPERSAND), _decode_common(text))
+        .otherwise(_decode_general(text))
+    )

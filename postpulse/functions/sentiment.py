@@ -127,8 +127,7 @@ def _decide(neg: Column, pos: Column) -> Column:
     return F.when(neg > LABEL_THRESHOLD, F.lit(NEGATIVE)).when(pos > LABEL_THRESHOLD, F.lit(POSITIVE))
 
 
-def sentiment_label(neg: Column, neu: Column, pos: Column) -> Column:
-    """The label rule over three share columns (doubles); never null."""
+def _unrolled_label(neg: Column, neu: Column, pos: Column) -> Column:
     half = neu / 2
     first = _decide(neg, pos)
     # The neutral check can only succeed in the first round, since neu never
@@ -138,6 +137,14 @@ def sentiment_label(neg: Column, neu: Column, pos: Column) -> Column:
     for _ in range(UNROLLED_ROUNDS):
         n, p = n + half, p + half
         branches = branches.when(_decide(n, p).isNotNull(), _decide(n, p))
+    return branches.when(neu <= 0, F.lit(NEUTRAL))
+
+
+def _folded_label(neg: Column, neu: Column, pos: Column) -> Column:
+    half = neu / 2
+    n, p = neg, pos
+    for _ in range(UNROLLED_ROUNDS):
+        n, p = n + half, p + half
     state = F.struct(n.alias("n"), p.alias("p"), F.lit(None).cast("string").alias("label"))
 
     def step(acc: Column, _i: Column) -> Column:
@@ -147,6 +154,31 @@ def sentiment_label(neg: Column, neu: Column, pos: Column) -> Column:
             F.struct(n2.alias("n"), p2.alias("p"), _decide(n2, p2).alias("label"))
         )
 
-    folded = F.aggregate(F.sequence(F.lit(1), F.lit(MAX_ROUNDS - UNROLLED_ROUNDS)), state, step)["label"]
-    rest = F.when(neu > 0, F.coalesce(folded, F.lit(NEUTRAL))).otherwise(F.lit(NEUTRAL))
-    return branches.otherwise(rest)
+    rounds = F.sequence(F.lit(1), F.lit(MAX_ROUNDS - UNROLLED_ROUNDS))
+    return F.coalesce(F.aggregate(rounds, state, step)["label"], F.lit(NEUTRAL))
+
+
+def sentiment_label(neg: Column, neu: Column, pos: Column) -> Column:
+    """The label rule over three share columns (doubles); never null.
+
+    For use in a single expression.  :func:`with_sentiment_label` gives the
+    same result with the rare long case kept out of the common path.
+    """
+    unrolled = _unrolled_label(neg, neu, pos)
+    return F.when(unrolled.isNotNull(), unrolled).otherwise(_folded_label(neg, neu, pos))
+
+
+def with_sentiment_label(df: DataFrame, neg: str, neu: str, pos: str, out: str = "sentiment") -> DataFrame:
+    """Add the label rule's result as column ``out``.
+
+    The first rounds are written out and settle almost every row; the rest
+    fold over further rounds.  They are separate projections so that Spark's
+    common-subexpression elimination cannot hoist the fold out of its branch
+    and run it for every row.
+    """
+    args = (F.col(neg), F.col(neu), F.col(pos))
+    first = df.withColumn("_label", _unrolled_label(*args))
+    return first.withColumn(
+        out,
+        F.when(F.col("_label").isNotNull(), F.col("_label")).otherwise(_folded_label(*args)),
+    ).drop("_label")

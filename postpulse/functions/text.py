@@ -17,7 +17,7 @@ Nothing is trimmed and the case is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.entities import decode_entities
@@ -34,6 +34,8 @@ __all__ = [
     "collapse_spaces",
     "strip_symbols",
     "clean_text",
+    "with_clean_text",
+    "with_markup_stripped",
 ]
 
 # A link: optional lower-case http/https scheme, '://', then the longest run
@@ -92,3 +94,33 @@ def clean_text(text: Column, null_as: str | None = "None") -> Column:
     """
     start = text if null_as is None else F.coalesce(text, F.lit(null_as))
     return strip_symbols(strip_emoji(strip_markup(decode_entities(strip_urls(start)))))
+
+
+# Staged forms -------------------------------------------------------------
+#
+# The entity decoder reads its input several times (a test for '&', a test
+# for rare references, and the decoding itself).  Nesting the steps as one
+# expression would copy each inner step into every one of those reads, so
+# the DataFrame forms below give each step its own projection and every row
+# is cleaned exactly once per step.
+
+
+def with_markup_stripped(df: DataFrame, text_col: str, out_col: str, decode_first: bool = False) -> DataFrame:
+    """Add ``out_col``: :func:`strip_markup` of ``text_col`` (optionally decoding entities first)."""
+    tmp = f"_{out_col}_stage"
+    src = text_col
+    if decode_first:
+        df = df.withColumn(tmp, decode_entities(F.col(src)))
+        src = tmp
+    df = df.withColumn(tmp, F.regexp_replace(F.col(src), MARKUP_PATTERN, ""))
+    return df.withColumn(out_col, decode_entities(F.col(tmp))).drop(tmp)
+
+
+def with_clean_text(df: DataFrame, text_col: str = "text", out_col: str = "clean",
+                    null_as: str | None = "None") -> DataFrame:
+    """Add ``out_col``: the full ingest cleaning of ``text_col`` (see :func:`clean_text`)."""
+    tmp = f"_{out_col}_stage"
+    start = F.col(text_col) if null_as is None else F.coalesce(F.col(text_col), F.lit(null_as))
+    df = df.withColumn(tmp, strip_urls(start))
+    df = with_markup_stripped(df, tmp, tmp, decode_first=True)
+    return df.withColumn(out_col, strip_symbols(strip_emoji(F.col(tmp)))).drop(tmp)

@@ -18,12 +18,27 @@ from postpulse.functions.sentiment import (
     embed_lexicon,
     sentiment_label,
     shares_from_masses,
+    with_sentiment_label,
     tokens,
 )
-from postpulse.functions.text import clean_text
+from postpulse.functions.text import with_clean_text
 from postpulse.schema import ENRICHED_COLUMNS
 
 
+def spread_for_text_work(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the input has fewer splits than cores.
+
+    Cleaning and scoring cost far more CPU per row than reading, so a small
+    input stored as one or two row groups would otherwise run on one or two
+    cores.  Large inputs already have many splits and are left as they are,
+    so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def require_embedded(lexicon: DataFrame) -> EmbeddedLexicon:
     embedded = embed_lexicon(lexicon)
     if embedded is None:
@@ -40,16 +55,16 @@ def with_scores(posts: DataFrame, lexicon: EmbeddedLexicon, text_col: str = "tex
     """Add ``clean`` text, base ``neg``/``neu``/``pos`` shares and ``sentiment``."""
     # Each stage is its own projection so that Spark computes it once per row
     # rather than inlining it into every later reference.
-    cleaned = posts.withColumn(clean_col, clean_text(F.col(text_col)))
+    cleaned = with_clean_text(spread_for_text_work(posts), text_col, clean_col)
     massed = cleaned.withColumn("_masses", base_masses(tokens(F.col(clean_col)), lexicon))
     scored = massed.withColumn("_shares", shares_from_masses(F.col("_masses"))).drop("_masses")
-    return scored.select(
+    shares = scored.select(
         "*",
         F.col("_shares.neg").alias("neg"),
         F.col("_shares.neu").alias("neu"),
         F.col("_shares.pos").alias("pos"),
-        label_from_shares(F.col("_shares")).alias("sentiment"),
     ).drop("_shares")
+    return with_sentiment_label(shares, "neg", "neu", "pos")
 
 
 def enrich_posts(raw: DataFrame, lexicon: EmbeddedLexicon) -> DataFrame:

@@ -24,6 +24,7 @@ from postpulse.operators import hashtag_reports as H
 from postpulse.operators import reports as R
 from postpulse.operators import sketches as S
 from postpulse.operators.ranking import top_k_per_group
+from postpulse.operators.enrich import spread_for_text_work
 from postpulse.plans.context import PostsContext
 from postpulse.session import new_run_dir
 from postpulse.sources import tables
@@ -56,7 +57,8 @@ def decode_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post text without tags, comments, scripts and styles, entities decoded once more."""
-    return _text_step(spark, data_dir, T.strip_markup)
+    raw = tables.tweets(spark, data_dir).select(*KEYS, "text")
+    return T.with_markup_stripped(raw, "text", "result").select(*KEYS, "result")
 
 
 def strip_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,8 @@ def strip_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ingest cleaning of every post."""
-    return tables.tweets(spark, data_dir).select(*KEYS, T.clean_text(F.col("text")).alias("clean"))
+    raw = tables.tweets(spark, data_dir).select(*KEYS, "text")
+    return T.with_clean_text(spread_for_text_work(raw)).select(*KEYS, "clean")
 
 
 def post_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +89,8 @@ def post_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_page_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visible text of raw web pages, with the post markup and entity rules."""
-    pages = tables.pages(spark, data_dir)
-    return pages.select("page_id", T.strip_markup(T.decode_entities(F.col("html"))).alias("text"))
+    pages = spread_for_text_work(tables.pages(spark, data_dir).select("page_id", "html"))
+    return T.with_markup_stripped(pages, "html", "text", decode_first=True).select("page_id", "text")
 
 
 # Sentiment -----------------------------------------------------------------
@@ -226,7 +229,7 @@ def repost_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean texts posted by three or more accounts."""
     raw = tables.tweets(spark, data_dir).where(F.col("tweetcreatedts").isNotNull())
-    return R.repeated_texts(raw.withColumn("clean", T.clean_text(F.col("text"))))
+    return R.repeated_texts(T.with_clean_text(spread_for_text_work(raw)))
 
 
 def top_retweeted_daily(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
