@@ -33,6 +33,8 @@ def spread_for_text_work(df: DataFrame) -> DataFrame:
     cores.  Large inputs already have many splits and are left as they are,
     so no shuffle is added at scale.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

@@ -388,3 +388,10 @@ def learn_token_valences(spark: SparkSession, data_dir: str, min_posts: int = 3)
         "current",
     )
 
+
+
+def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts captured more than a day behind the newest creation time seen, as a side table."""
+    from postpulse.operators.late_rows import late_rows
+
+    return _save(spark, late_rows(tables.tweets(spark, data_dir)), "late_rows")
