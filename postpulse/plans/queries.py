@@ -26,7 +26,7 @@ from postpulse.operators import sketches as S
 from postpulse.operators.ranking import top_k_per_group
 from postpulse.operators.enrich import spread_for_text_work
 from postpulse.plans.context import PostsContext
-from postpulse.session import new_run_dir
+from postpulse.session import checkpoint_dir, new_run_dir
 from postpulse.sources import tables
 
 KEYS = ["tweetid", "extractedts"]
@@ -395,3 +395,39 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     from postpulse.operators.late_rows import late_rows
 
     return _save(spark, late_rows(tables.tweets(spark, data_dir)), "late_rows")
+
+
+def score_sentiment_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Context-adjusted shares and labels of every post (capitals, degree words,
+    negation, contrast and punctuation on top of the lexicon)."""
+    from postpulse.operators.context_scoring import load_modifiers, with_context_scores
+
+    ctx = PostsContext(spark, data_dir)
+    kinds = load_modifiers(tables.sentiment_modifiers(spark, data_dir))
+    cleaned = T.with_clean_text(spread_for_text_work(ctx.raw.select(*KEYS, "text")))
+    scored = with_context_scores(cleaned, "clean", ctx.lexicon, kinds)
+    return scored.select(*KEYS, "neg", "neu", "pos", "sentiment")
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of nearly identical clean texts among dated posts (MinHash and LSH)."""
+    from postpulse.operators.near_duplicates import near_duplicate_groups
+
+    checkpoint_dir(spark)
+    raw = tables.tweets(spark, data_dir).where(F.col("tweetcreatedts").isNotNull()).select("text")
+    return near_duplicate_groups(T.with_clean_text(spread_for_text_work(raw)))
+
+
+def fit_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A classifier trained on consensus labels; saves the model and predicts every post."""
+    from postpulse.operators.classifier import fit_and_predict
+
+    ctx = PostsContext(spark, data_dir)
+    run = new_run_dir(spark, "fit_sentiment_classifier")
+    checkpoint_dir(spark)
+    consensus = A.consensus_labels(tables.sentiment_annotations(spark, data_dir))
+    scored = ctx.scored(ctx.latest).select("tweetid", "clean", "neg", "neu", "pos", "sentiment")
+    predicted, _ = fit_and_predict(scored, consensus, os.path.join(run, "model"))
+    path = os.path.join(run, "predictions")
+    predicted.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
