@@ -18,7 +18,7 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postpulse.functions.literals import PrefixBucketedMap, literal_string_map
+from postpulse.functions.literals import literal_string_map
 
 # A candidate reference: decimal, hexadecimal or named, with an optional ';'.
 # The character class for names is the one the HTML5 tokenizer stops at.
@@ -27,9 +27,27 @@ REFERENCE = r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[^\t\n\f <&#;]{1,32};?)"
 REPLACEMENT_CHAR = "�"
 
 
-@lru_cache(maxsize=1)
-def _named_references() -> dict[str, str]:
-    return dict(sorted(html5.items()))
+# Lookup tables are single string literals "\x01name\x02value\x01...": the
+# separators never occur in reference names or values, and a string keeps
+# the plan (and every plan description Spark retains) small.
+_ROW, _COL = "\x01", "\x02"
+
+
+@lru_cache(maxsize=2)
+def _packed(legacy_only: bool) -> str:
+    names = sorted(n for n in html5 if not (legacy_only and n.endswith(";")))
+    return _ROW + _ROW.join(f"{n}{_COL}{html5[n]}" for n in names) + _ROW
+
+
+def _lookup(packed: str, key: Column) -> Column:
+    """The value stored for ``key`` in a packed table, or null."""
+    table = F.lit(packed)
+    probe = F.concat(F.lit(_ROW), key, F.lit(_COL))
+    at = F.call_function("instr", table, probe)
+    start = at + F.length(probe)
+    end = F.call_function("locate", F.lit(_ROW), table, start)
+    value = F.call_function("substring", table, start, end - start)
+    return F.when((key != "") & (at > 0), value)
 
 
 @lru_cache(maxsize=1)
@@ -88,13 +106,11 @@ def _decode_reference(ref: Column) -> Column:
     num_hex = F.when(F.length(digits_hex) > 6, F.lit(0x110000)).otherwise(
         F.coalesce(F.conv(F.when(digits_hex == "", "0").otherwise(digits_hex), 16, 10).try_cast("int"), F.lit(0))
     )
-    names = PrefixBucketedMap(_named_references())
-    exact = names.lookup(body)
     prefix = F.regexp_extract(body, _legacy_prefix_pattern(), 1)
-    named = (
-        F.when(exact.isNotNull(), exact)
-        .when(prefix != "", F.concat(names.lookup(prefix), F.substring(body, F.length(prefix) + 1, 1 << 20)))
-        .otherwise(ref)
+    named = F.coalesce(
+        _lookup(_packed(False), body),
+        F.concat(_lookup(_packed(True), prefix), F.substring(body, F.length(prefix) + 1, 1 << 20)),
+        ref,
     )
     return (
         F.when(body.rlike("^#[xX]"), _code_point_char(num_hex))

@@ -24,29 +24,3 @@ def literal_string_map(mapping: dict[str, str]) -> Column:
     """A literal ``map<string,string>``."""
     return literal_json(mapping, "map<string,string>")
 
-
-def _two_char_slot(name: str) -> int:
-    first = ord(name[0]) if len(name) > 0 else 0
-    second = ord(name[1]) if len(name) > 1 else 0
-    return (first % 64) * 64 + (second % 64)
-
-
-class PrefixBucketedMap:
-    """A literal string map split into 4,096 slots by its keys' first two characters.
-
-    ``lookup`` costs an array index and a scan of one small slot, instead of a
-    scan of the whole map.
-    """
-
-    SLOTS = 64 * 64
-
-    def __init__(self, mapping: dict[str, str]):
-        slots: list[dict[str, str]] = [{} for _ in range(self.SLOTS)]
-        for key, value in mapping.items():
-            slots[_two_char_slot(key)][key] = value
-        self.table = literal_json(slots, "array<map<string,string>>")
-
-    def lookup(self, key: Column) -> Column:
-        first = F.pmod(F.ascii(key), F.lit(64))
-        second = F.pmod(F.ascii(F.substring(key, 2, 1)), F.lit(64))
-        return F.element_at(self.table, first * 64 + second + 1)[key]

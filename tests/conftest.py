@@ -10,6 +10,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="tests-")
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
