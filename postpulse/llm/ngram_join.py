@@ -98,7 +98,7 @@ def _describe(texts: DataFrame, size: int, percent: int, frequencies) -> DataFra
                     "prefix": pa.array(prefixes, pa.binary()),
                 })
 
-    schema = T.StructType([texts.schema["id"]]).add("n_shingles", "long").add("key", "binary").add("prefix", "binary")
+    schema = T.StructType([texts.schema["id"], *T.StructType.fromDDL("n_shingles long, key binary, prefix binary")])
     return texts.select("id", "text").mapInArrow(describe, schema)
 
 

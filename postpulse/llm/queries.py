@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postpulse.llm.hamming_search import nearest_codes, sign_codes
+from postpulse.llm.license_rules import scan_licenses
 from postpulse.llm.ngram_join import similar_texts
+from postpulse.llm.packing import pack_texts
+from postpulse.llm.toxicity import score_toxicity, train_toxicity
+from postpulse.llm.training_order import training_shards
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +22,51 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that share at least 85 % of their distinct four-word n-grams."""
     return similar_texts(_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def _vocabulary_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token pieces, packed into sequences of at most 2,048 tokens."""
+    return pack_texts(_table(spark, data_dir, "documents"), _vocabulary_path())
+
+
+def documents_in_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token sequences of 2,048 ids in shuffled order, in shards for sequential reads."""
+    return training_shards(_table(spark, data_dir, "documents"), _vocabulary_path())
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned without the labels of a held-out fifth."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = score_toxicity(docs.select("doc_id", "text"), train_toxicity(docs, labels.where(~held_out)))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_sentences",
+    )
+
+
+#: License phrases that are counted word by word, and their labels.
+LICENSE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices of every document, with the confidence of the surest one."""
+    found = scan_licenses(_table(spark, data_dir, "documents"), LICENSE_PHRASES)
+    labels = F.array_sort(F.array_union("phrase_labels", F.array_distinct("notices.label")))
+    surest = F.greatest(F.coalesce(F.array_max("notices.confidence"), F.lit(0.0)), F.when(F.size("phrase_words") > 0, 0.6).otherwise(0.0))
+    return found.select(
+        "doc_id", "n_words", F.size("phrase_words").cast("long").alias("n_base"),
+        F.array_min("phrase_words").alias("first_word"), F.array_max("phrase_words").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join(labels, ",").alias("labels"),
+        surest.alias("score"), "notices",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest sign codes of every twentieth embedding, searched among all."""
+    codes = sign_codes(_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return nearest_codes(codes, codes.where("id % 20 = 0"), 10)
