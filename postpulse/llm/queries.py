@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.llm.decontamination import benchmark_passages
 from postpulse.llm.hamming_search import nearest_codes, sign_codes
 from postpulse.llm.license_rules import scan_licenses
+from postpulse.llm.line_dedup import drop_repeated_lines
 from postpulse.llm.ngram_join import similar_texts
 from postpulse.llm.packing import pack_texts
+from postpulse.llm.private_data import PATTERNS, find_private_data
 from postpulse.llm.toxicity import score_toxicity, train_toxicity
 from postpulse.llm.training_order import training_shards
 
@@ -70,3 +73,27 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest sign codes of every twentieth embedding, searched among all."""
     codes = sign_codes(_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
     return nearest_codes(codes, codes.where("id % 20 = 0"), 10)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without lines that repeat an earlier one, exactly or but for one edit."""
+    return drop_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and places by kind, disclosing terms, and the sanitised text."""
+    found = find_private_data(_table(spark, data_dir, "documents"))
+    base = F.transform("typed", lambda m: F.concat_ws(":", m["kind"], m["start"], m["end"]))
+    terms = F.transform("terms", lambda m: F.concat_ws(":", F.lit("term"), m["start"], m["end"]))
+    kinds = F.transform("typed", lambda m: m["kind"])
+    counts = [F.size(F.array_remove(kinds, kind)) for kind in PATTERNS]
+    counts = [(F.size("typed") - others).cast("long").alias(f"n_{kind}") for kind, others in zip(PATTERNS, counts, strict=True)]
+    return found.select(
+        "doc_id", *counts, F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
+        F.array_join(F.concat(base, terms), ",").alias("spans"), "sanitised",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, exactly or with up to a tenth of it edited."""
+    return benchmark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
