@@ -103,19 +103,24 @@ def _describe(texts: DataFrame, size: int, percent: int, frequencies) -> DataFra
 
 
 def _prefix_entries(nodes: DataFrame) -> DataFrame:
+    """``token``, ``node``, set size ``n`` and position ``pos`` of the prefix n-grams that several sets share."""
+
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prefixes = [np.frombuffer(p.as_buffer(), np.int64) for p in batch.column(2)]
             lengths = [len(p) for p in prefixes]
             if lengths:
+                place = np.repeat(batch.column(1).to_numpy() << 32, lengths) + np.concatenate([np.arange(k) for k in lengths])
                 yield pa.record_batch({
-                    "token": np.concatenate(prefixes),
-                    "node": np.repeat(batch.column(0).to_numpy(), lengths),
-                    "n": np.repeat(batch.column(1).to_numpy(), lengths),
-                    "pos": np.concatenate([np.arange(k) for k in lengths]),
+                    "token": np.concatenate(prefixes), "node": np.repeat(batch.column(0).to_numpy(), lengths), "place": place,
                 })
 
-    return nodes.select("node", "n_shingles", "prefix").mapInArrow(explode, "token long, node long, n long, pos long")
+    # Most n-grams are in one set only.  Both uses below read one shuffle of the narrow rows.
+    every = nodes.select("node", "n_shingles", "prefix").mapInArrow(explode, "token long, node long, place long").repartition("token")
+    shared = every.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("token")
+    return every.join(shared, "token").select(
+        "token", "node", F.shiftright("place", 32).alias("n"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("pos")
+    )
 
 
 def _may_link(n: Column, pos: Column, other_n: Column, other_pos: Column, percent: int) -> Column:
@@ -292,7 +297,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    entries = _prefix_entries(nodes).withColumn("component", F.col("node"))
+    entries = scratch.save(_prefix_entries(nodes)).withColumn("component", F.col("node"))
     sets = _Sets(texts, nodes, size, scratch)
     pairs, entries = _pivot_pairs(entries, percent, scratch)
     links = _verify(pairs, sets.of(pairs.select(F.explode(F.array("a", "b")).alias("node"))), percent, scratch)
