@@ -22,32 +22,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postpulse.llm.text_arrays import LOWER_BYTE_CODES, NOT_SPACE, RollingHash, TextBlock, find_words, mix64, text_blocks
+from postpulse.llm.text_arrays import BLOCK_BYTES, LOWER_BYTE_CODES, NOT_SPACE, RollingHash, TextBlock, find_words, mix64, text_blocks
 
 SEED_BYTES = 12
 SHORTEST_ITEM = 24
 WALKS, SAMPLES, PLACES = 4, 8, 4
 ITEMS_PER_SCAN = 5000
+WINDOWS_AT_ONCE = 20_000
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 
 
-def cgk_samples(data: np.ndarray, starts: np.ndarray, size: int, walk: int) -> np.ndarray:
+def _turns(walk: int, steps: int) -> np.ndarray:
+    """Whether the walk moves on, by step and byte."""
+    cells = np.arange(steps * 256, dtype=np.uint64) + np.uint64(walk << 40)
+    return (mix64(cells) & np.uint64(1)).astype(np.int64).reshape(steps, 256)
+
+
+def cgk_samples(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, walk: int) -> np.ndarray:
     """``SAMPLES`` hash keys of each string ``data[start : start + size]``, from one random walk."""
-    steps = 3 * size
-    turns = (mix64(np.arange(steps * 256, dtype=np.uint64) + np.uint64(walk << 40)) & np.uint64(1)).astype(np.int64).reshape(steps, 256)
     # Walks move on every other step, so places beyond twice the size mostly hold padding.
-    places = np.random.default_rng([walk, size]).integers(0, 2 * size - 8, (SAMPLES, PLACES))
-    wanted = {place: None for place in places.ravel().tolist()}
-    at = np.zeros(len(starts), np.int64)
-    for step in range(max(wanted) + 1):
-        byte = np.where(at < size, data[np.minimum(starts + at, len(data) - 1)], 0)
-        if step in wanted:
-            wanted[step] = byte.astype(np.uint64)
-        at += turns[step][byte]
-    keys = np.zeros((SAMPLES, len(starts)), np.uint64)
-    for k in range(SAMPLES):
-        for place in places[k].tolist():
-            keys[k] = keys[k] << np.uint64(8) | wanted[place]
+    steps = 2 * int(sizes.max()) - 8
+    turns, at = _turns(walk, steps), np.zeros(len(starts), np.int64)
+    path = np.empty((steps, len(starts)), np.uint8)
+    for step in range(steps):
+        path[step] = np.where(at < sizes, data[np.minimum(starts + at, len(data) - 1)], 0)
+        at += turns[step][path[step]]
+    shares = np.random.default_rng(walk).random((SAMPLES, PLACES))
+    keys, every = np.zeros((SAMPLES, len(starts)), np.uint64), np.arange(len(starts))
+    for place in range(PLACES):
+        steps_met = (shares[:, place, None] * (2 * sizes - 8)).astype(np.int64)
+        keys = keys << np.uint64(8) | path[steps_met, every]
     return keys
 
 
@@ -93,7 +97,7 @@ class Items:
             owner.append(np.full(len(starts), k))
             offsets.append(starts)
             for walk in range(WALKS):
-                keys[k, walk] = cgk_samples(data, np.array([0]), len(data), walk)[:, 0]
+                keys[k, walk] = cgk_samples(data, np.array([0]), np.array([len(data)]), walk)[:, 0]
         seeds, owner, offsets = map(np.concatenate, (seeds, owner, offsets))
         order = np.argsort(seeds, kind="stable")
         return cls(ids, [d.tobytes() for d in lower], seeds[order], owner[order], offsets[order], keys)
@@ -115,21 +119,21 @@ def find_passages(block: TextBlock, items: Items, max_share: float) -> list[tupl
         return []
     data, found = _LOWER[block.data], []
     row = np.searchsorted(block.starts, np.repeat(words[maybe], times), "right") - 1
-    windows = np.unique(np.stack([item, row, np.maximum(start, block.starts[row])], axis=1), axis=0)
-    for k in np.unique(windows[:, 0]).tolist():
-        text = items.texts[k]
-        rows, starts = windows[windows[:, 0] == k, 1:].T
-        size, allowed = len(text), int(max_share * len(text))
-        inside = starts + size - allowed <= block.ends[rows]
-        rows, starts = rows[inside], starts[inside]
-        near = np.zeros(len(starts), bool)
+    item, row, start = np.unique(np.stack([item, row, np.maximum(start, block.starts[row])], axis=1), axis=0).T
+    sizes = np.array([len(t) for t in items.texts])
+    inside = start + sizes[item] - (max_share * sizes[item]).astype(np.int64) <= block.ends[row]
+    item, row, start = item[inside], row[inside], start[inside]
+    for low in range(0, len(item), WINDOWS_AT_ONCE):
+        part = slice(low, low + WINDOWS_AT_ONCE)
+        near = np.zeros(len(item[part]), bool)
         for walk in range(WALKS):
-            near |= (cgk_samples(data, starts, size, walk) == items.keys[k, walk][:, None]).any(axis=0)
-        for r, s in zip(rows[near].tolist(), starts[near].tolist(), strict=True):
-            end = min(s + size, int(block.ends[r]))
+            near |= (cgk_samples(data, start[part], sizes[item[part]], walk) == items.keys[item[part], walk].T).any(axis=0)
+        for k, r, s in zip(*(x[part][near].tolist() for x in (item, row, start)), strict=True):
+            text, first = items.texts[k], int(block.starts[r])
+            end = min(s + len(text), int(block.ends[r]))
             distance = edit_distance(text, data[s:end].tobytes())
-            if distance <= allowed:
-                found.append((r, k, s - int(block.starts[r]), end - int(block.starts[r]), distance))
+            if distance <= int(max_share * len(text)):
+                found.append((r, k, s - first, end - first, distance))
     return found
 
 
@@ -168,7 +172,7 @@ def _scan(texts: DataFrame, items: DataFrame, schema: T.StructType, max_share: f
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), 2 * BLOCK_BYTES):
                 found = np.array(find_passages(block, items, max_share), np.int64).reshape(-1, 5)
                 if len(found):
                     ids = batch.column(0).take(pa.array(found[:, 0] + block.first))
