@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 
 #: The pre-tokenizer's split pattern.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 _BLANK_BEFORE_BLANK = re.compile(r" (?:\s|\Z)")
 
 

@@ -142,11 +142,12 @@ def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text", score_
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c not in (score_col, offending_col)]
+    place = kept.index(text_col)
     found_type = pa.list_(pa.struct([("text", pa.string()), ("score", pa.float64())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(len(kept)), 1 << 20):
+            for block in text_blocks(batch.column(place), 1 << 20):
                 found = split_sentences(block)
                 logits = shared.value.sentence_logits(found)
                 offending: list[list] = [[] for _ in range(len(block))]
@@ -158,6 +159,6 @@ def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text", score_
                 columns[offending_col] = pa.array(offending, found_type)
                 yield pa.record_batch(columns)
 
-    given = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(text_col).cast("string").alias("text to score"))
+    given = docs.select(*[F.col(f"`{c}`") for c in kept])
     added = T.StructType.fromDDL(f"`{score_col}` double, `{offending_col}` array<struct<text: string, score: double>>")
     return given.mapInArrow(score, T.StructType([*[docs.schema[c] for c in kept], *added]))
