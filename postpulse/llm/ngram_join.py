@@ -9,10 +9,10 @@ one); a suffix filter (counts per hash range bound the overlap) then precedes
 the exact verification of each pair.
 
 The result is the similarity classes (connected components of the links).
-Copies collapse first: equal sets are one node.  The texts that share a prefix
-n-gram are compared with a few pivots among them, which settles small groups
-and merges most of the large ones.  Texts that n-grams still tie together across
-components then form crowds; each crowd is compared in pairs of fixed-size
+Copies collapse first: equal sets are one node.  Where few texts share a prefix
+n-gram, all their pairs are candidates; where many do, each is compared with a
+few pivots among them, which merges most near copies.  Texts that such n-grams
+still tie together across components then form crowds; each crowd is compared in pairs of fixed-size
 blocks, which return only enough links to connect what belongs together.  So no
 link between classes is lost, and no group's pairs are ever written out.
 """
@@ -36,6 +36,8 @@ from postpulse.llm.text_arrays import text_blocks
 SLOT_BITS = 19
 SLICES = 32
 PIVOTS = 4
+#: Texts that may share an n-gram and still be paired directly; each then gets this many partners from it at most.
+PAIRED = 64
 #: Texts in one side of a block comparison.
 BLOCK = 1024
 
@@ -103,7 +105,8 @@ def _describe(texts: DataFrame, size: int, percent: int, frequencies) -> DataFra
 
 
 def _prefix_entries(nodes: DataFrame) -> DataFrame:
-    """``token``, ``node``, set size ``n`` and position ``pos`` of the prefix n-grams that several sets share."""
+    """``token``, ``node``, set size ``n`` and position ``pos`` of the prefix n-grams that several sets share,
+    and how many ``members`` do."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,9 +120,9 @@ def _prefix_entries(nodes: DataFrame) -> DataFrame:
 
     # Most n-grams are in one set only.  Both uses below read one shuffle of the narrow rows.
     every = nodes.select("node", "n_shingles", "prefix").mapInArrow(explode, "token long, node long, place long").repartition("token")
-    shared = every.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("token")
+    shared = every.groupBy("token").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     return every.join(shared, "token").select(
-        "token", "node", F.shiftright("place", 32).alias("n"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("pos")
+        "token", "members", "node", F.shiftright("place", 32).alias("n"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("pos")
     )
 
 
@@ -189,23 +192,27 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -
     return scratch.save(found.mapInArrow(check, "a long, b long"))
 
 
-def _pivot_pairs(entries: DataFrame, percent: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Pairs of each member with its n-gram's pivots, and the entries that are left without the pivots."""
-    member = F.struct("node", "n", "pos", "component")
+def _direct_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """All pairs that share an n-gram and pass the length and positional filters."""
+    other = entries.select("token", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "pos")])
+    allowed = _may_link(F.col("n"), F.col("pos"), F.col("other_n"), F.col("other_pos"), percent)
+    return entries.join(other, (entries.token == other.token) & (F.col("node") < F.col("other_node")) & allowed).select(
+        F.col("node").alias("a"), F.col("other_node").alias("b")
+    )
+
+
+def _pivot_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each member with a few pivots of its n-gram."""
+    member = F.struct("node", "n", "pos")
     pivots = entries.groupBy("token").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        *[F.min(F.struct(F.xxhash64("node", F.lit(k)).alias("h"), member.alias("m"))).alias(f"p{k}")
-          for k in range(PIVOTS)],
-    ).where("low < high").select("token", F.array(*[f"p{k}.m" for k in range(PIVOTS)]).alias("pivots"))
-    joined = scratch.save(entries.join(pivots, "token"))
-    pairs = (
-        joined.select("node", "n", "pos", "component", F.explode(F.array_distinct("pivots")).alias("p"))
-        .where(F.col("component") != F.col("p.component"))
+        *[F.min(F.struct(F.xxhash64("node", F.lit(k)).alias("h"), member.alias("m"))).alias(f"p{k}") for k in range(PIVOTS)]
+    ).select("token", F.array(*[f"p{k}.m" for k in range(PIVOTS)]).alias("pivots"))
+    return (
+        entries.join(pivots, "token").select("node", "n", "pos", F.explode(F.array_distinct("pivots")).alias("p"))
+        .where(F.col("node") != F.col("p.node"))
         .where(_may_link(F.col("n"), F.col("pos"), F.col("p.n"), F.col("p.pos"), percent))
-        .select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b")).distinct()
+        .select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b"))
     )
-    left = joined.where(~F.array_contains("pivots.node", F.col("node"))).drop("pivots")
-    return scratch.save(pairs), left
 
 
 def _crowds(entries: DataFrame, scratch: Scratch) -> DataFrame:
@@ -297,14 +304,13 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    entries = scratch.save(_prefix_entries(nodes)).withColumn("component", F.col("node"))
+    entries = scratch.save(_prefix_entries(nodes))
     sets = _Sets(texts, nodes, size, scratch)
-    pairs, entries = _pivot_pairs(entries, percent, scratch)
+    few, many = entries.where(F.col("members") <= PAIRED), entries.where(F.col("members") > PAIRED)
+    pairs = scratch.save(_direct_pairs(few, percent).union(_pivot_pairs(many, percent)).distinct())
     links = _verify(pairs, sets.of(pairs.select(F.explode(F.array("a", "b")).alias("node"))), percent, scratch)
     components = connected_components(links, scratch)
-    entries = (
-        entries.drop("component").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    )
+    entries = many.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     crowds = scratch.save(_crowds(entries, scratch))
     more = _crowd_links(crowds, sets.of(crowds.select("node")), percent, scratch)
     components = scratch.save(connected_components(links.union(more), scratch))

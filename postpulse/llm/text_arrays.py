@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 
 @dataclass
@@ -67,7 +67,7 @@ LOWER_BYTE_CODES[65:91] = BYTE_CODES[97:123]
 BASE = 0xD6E8FEB86659FD93
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     up = np.full(size, BASE, np.uint64)
@@ -80,7 +80,7 @@ class RollingHash:
     """Hashes of any byte ranges of a block, each in constant time."""
 
     def __init__(self, data: np.ndarray, codes: np.ndarray = BYTE_CODES):
-        size = max(BLOCK_BYTES, 1 << int(len(data)).bit_length())
+        size = max(2 * BLOCK_BYTES, 1 << int(len(data)).bit_length())
         up, self._down = _powers(size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(codes[data] * up[: len(data)], out=self._sums[1:])

@@ -147,7 +147,7 @@ def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text", score_
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(place), 1 << 20):
+            for block in text_blocks(batch.column(place)):
                 found = split_sentences(block)
                 logits = shared.value.sentence_logits(found)
                 offending: list[list] = [[] for _ in range(len(block))]
