@@ -14,6 +14,7 @@ from postpulse.llm.line_dedup import drop_repeated_lines
 from postpulse.llm.ngram_join import similar_texts
 from postpulse.llm.packing import pack_texts
 from postpulse.llm.private_data import PATTERNS, find_private_data
+from postpulse.llm.repeated_passages import drop_repeated_passages
 from postpulse.llm.toxicity import score_toxicity, train_toxicity
 from postpulse.llm.training_order import training_shards
 
@@ -97,3 +98,13 @@ def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, exactly or with up to a tenth of it edited."""
     return benchmark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps once 50-byte passages of earlier documents are removed."""
+    found = drop_repeated_passages(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
