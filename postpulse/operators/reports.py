@@ -53,18 +53,11 @@ def daily_sentiment_share(enriched: DataFrame) -> DataFrame:
 
 def rolling_sentiment_7d(enriched: DataFrame, days: int = 7) -> DataFrame:
     """For every date present and every label, the posts over that date and the days before."""
-    daily = daily_sentiment_counts(enriched)
-    grid = (
-        daily.select("date").distinct()
-        .select("date", F.explode(F.array(*[F.lit(s) for s in LABELS])).alias("sentiment"))
-    )
-    filled = grid.join(daily, ["date", "sentiment"], "left").fillna(0, ["count"])
-    w = (
-        Window.partitionBy("sentiment")
-        .orderBy(F.unix_date("date"))
-        .rangeBetween(-(days - 1), 0)
-    )
-    return filled.select("date", "sentiment", F.sum("count").over(w).cast("bigint").alias("count"))
+    daily = enriched.groupBy("date").agg(*[F.count_if(F.col("sentiment") == s).alias(s) for s in LABELS])
+    # One row per date, whatever the number of posts.
+    w = Window.orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
+    rolling = daily.select("date", *[F.sum(s).over(w).alias(s) for s in LABELS])
+    return rolling.unpivot("date", list(LABELS), "sentiment", "count")
 
 
 def language_counts(enriched: DataFrame) -> DataFrame:

@@ -410,11 +410,11 @@ def score_sentiment_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of nearly identical clean texts among dated posts (MinHash and LSH)."""
+    """Groups of nearly identical clean texts among all posts (MinHash and LSH)."""
     from postpulse.operators.near_duplicates import near_duplicate_groups
 
     checkpoint_dir(spark)
-    raw = tables.tweets(spark, data_dir).where(F.col("tweetcreatedts").isNotNull()).select("text")
+    raw = tables.tweets(spark, data_dir).select("text")
     return near_duplicate_groups(T.with_clean_text(spread_for_text_work(raw)))
 
 
