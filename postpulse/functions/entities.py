@@ -97,7 +97,7 @@ def _code_point_char(num: Column) -> Column:
 
 def _decode_reference(ref: Column) -> Column:
     """Decode one matched candidate such as ``&amp;``, ``&#39;`` or ``&#x41;``."""
-    body = F.substring(ref, 2, 1 << 20)
+    body = F.substr(ref, F.lit(2))
     digits_dec = F.ltrim(F.regexp_replace(body, r"^#|;$", ""), F.lit("0"))
     digits_hex = F.ltrim(F.regexp_replace(body, r"^#[xX]|;$", ""), F.lit("0"))
     num_dec = F.when(F.length(digits_dec) > 7, F.lit(0x110000)).otherwise(
@@ -109,7 +109,7 @@ def _decode_reference(ref: Column) -> Column:
     prefix = F.regexp_extract(body, _legacy_prefix_pattern(), 1)
     named = F.coalesce(
         _lookup(_packed(False), body),
-        F.concat(_lookup(_packed(True), prefix), F.substring(body, F.length(prefix) + 1, 1 << 20)),
+        F.concat(_lookup(_packed(True), prefix), F.substr(body, F.length(prefix) + 1)),
         ref,
     )
     return (

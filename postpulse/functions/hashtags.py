@@ -52,7 +52,11 @@ def parse_tag_texts(value: str | None) -> list[str] | None:
         text = record.get("text")
         if not isinstance(text, str):
             return None
-        texts.append(text)
+        try:
+            # Escapes may spell one character as a surrogate pair; a lone half is damage.
+            texts.append(text.encode("utf-16", "surrogatepass").decode("utf-16"))
+        except UnicodeDecodeError:
+            return None
     return texts
 
 

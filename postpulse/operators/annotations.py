@@ -15,7 +15,7 @@ def valid_votes(annotations: DataFrame) -> DataFrame:
     ignored.  If different valid labels share the latest time, the pair
     casts no vote.  Exact repeats count once.
     """
-    label = F.upper(F.trim(F.col("label")))
+    label = F.upper(F.regexp_replace("label", r"^\s+|\s+\z", ""))
     valid = annotations.select("tweetid", "annotator_id", "annotated_at", label.alias("label")).where(
         F.col("label").isin(*LABELS)
     )

@@ -363,7 +363,7 @@ def annotation_sample(spark: SparkSession, data_dir: str, seed: int = 7) -> Data
     return _save(spark, A.annotation_sample(labelled, 0.01, seed), "annotation_queue")
 
 
-def learn_token_valences(spark: SparkSession, data_dir: str, min_posts: int = 3) -> DataFrame:
+def learn_token_valences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valences fitted from human consensus labels, for lexicon-style tokens.
 
     Each consensus post votes +1 (POSITIVE), -1 (NEGATIVE) or 0 (NEUTRAL) for
@@ -380,7 +380,7 @@ def learn_token_valences(spark: SparkSession, data_dir: str, min_posts: int = 3)
     per_token = posts.select(vote.alias("vote"), F.explode(F.array_distinct(tokens(F.col("clean")))).alias("token"))
     fitted = per_token.groupBy("token").agg(F.count(F.lit(1)).alias("posts"), F.sum("vote").alias("_sum"))
     lexicon = tables.lexicon(spark, data_dir).select("token", F.col("valence").cast("double").alias("current"))
-    out = fitted.where(F.col("posts") >= min_posts).join(lexicon, "token", "left")
+    out = fitted.join(lexicon, "token", "left")
     return out.select(
         "token",
         "posts",

@@ -24,8 +24,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from postpulse.schema import INTEGER_COLUMNS, LONG_COLUMNS, RAW_COLUMNS, RAW_POSTS, TIME_COLUMNS
 
-TIME_FORMAT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-INTEGER_FORMAT = r"^-?\d+$"
+TIME_FORMAT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+INTEGER_FORMAT = r"^-?\d+\z"
 FIELD_COUNT = len(RAW_COLUMNS)
 
 STRING_FIELDS = StructType([StructField(c, StringType()) for c in RAW_COLUMNS])
@@ -39,8 +39,8 @@ CSV_OPTIONS = {
     "enforceSchema": "true",
 }
 
-# A quoted field: quotes around anything, a quote inside escaped by doubling.
-QUOTED_FIELD = r'"[^"]*(?:""[^"]*)*"'
+# Part of a quoted field; a doubled quote inside ends one part and starts the next.
+QUOTED_FIELD = r'"[^"]*"'
 
 
 def _present(field: Column) -> Column:
