@@ -116,7 +116,7 @@ def _contexts(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
 
 def _repeats(contexts: DataFrame, length: int) -> DataFrame:
     """For each distinct context: the spans in it that repeat, and the smallest id that has them."""
-    distinct = contexts.groupBy("anchor", "context").agg(F.min("id").alias("first"))
+    distinct = contexts.groupBy("anchor", "context_hash").agg(F.min("id").alias("first"), F.first("context").alias("context"))
     tasks = -(-distinct.count() // CONTEXTS_PER_TASK) or 1
 
     def scan(group: pa.Table) -> pa.Table:
@@ -130,13 +130,13 @@ def _repeats(contexts: DataFrame, length: int) -> DataFrame:
         useful = (end - start >= length) & ((source < first[owner]) | (np.arange(len(owner)) < len(texts)))
         rows = pa.array(owner[useful])
         return pa.table({
-            "anchor": group.column("anchor").take(rows), "context": group.column("context").take(rows),
+            "anchor": group.column("anchor").take(rows), "context_hash": group.column("context_hash").take(rows),
             "start": start[useful], "end": end[useful], "source": source[useful],
         })
 
     return (
         distinct.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks))).groupBy("task")
-        .applyInArrow(scan, "anchor long, context binary, start long, end long, source long")
+        .applyInArrow(scan, "anchor long, context_hash long, start long, end long, source long")
     )
 
 
@@ -153,9 +153,12 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     given = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     given = given.withColumn("text_hash", F.xxhash64("text"))
     texts = given.where(F.col("id").isNotNull())
-    contexts = scratch.save(_contexts(texts, _shared_anchors(texts, length), length))
+    # With the anchor, the hash tells 128 bits of a context, so the occurrences can do without its bytes.
+    contexts = scratch.save(
+        _contexts(texts, _shared_anchors(texts, length), length).withColumn("context_hash", F.xxhash64("context"))
+    )
     spans = (
-        contexts.join(_repeats(contexts, length), ["anchor", "context"]).where("source < id")
+        contexts.drop("context").join(_repeats(contexts, length), ["anchor", "context_hash"]).where("source < id")
         .select("id", "text_hash", F.struct((F.col("low") + F.col("start")).alias("start"), (F.col("low") + F.col("end")).alias("end")).alias("span"))
         .groupBy("id", "text_hash").agg(F.array_sort(F.collect_set("span")).alias("spans"))
     )
