@@ -22,21 +22,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postpulse.llm.scratch import Scratch
-from postpulse.llm.text_arrays import RollingHash, text_blocks
+from postpulse.llm.text_arrays import RollingHash, TextBlock, text_blocks
 
 ANCHOR_BYTES = 20
 CONTEXTS_PER_TASK = 10_000
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the anchors of all ``length``-byte windows of one text."""
-    if len(data) < length:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    starts = np.arange(len(data) - ANCHOR_BYTES + 1)
-    hashes = RollingHash(data).ranges(starts, starts + ANCHOR_BYTES)
-    views = np.lib.stride_tricks.sliding_window_view(hashes, length - ANCHOR_BYTES + 1)
-    places = np.unique(np.argmin(views, axis=1) + np.arange(len(views)))
-    return hashes[places], places
+def _sliding(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``choose`` (minimum or maximum) over every ``width`` neighbours, by doubling."""
+    size = 1
+    while 2 * size <= width:
+        values = choose(values[:-size], values[size:])
+        size *= 2
+    return choose(values[: len(values) - width + size], values[width - size :]) if size < width else values
+
+
+def anchors(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, row numbers in the block and places of the anchors of all ``length``-byte windows."""
+    if len(block.data) < length:
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    starts = np.arange(len(block.data) - ANCHOR_BYTES + 1)
+    hashes = RollingHash(block.data).ranges(starts, starts + ANCHOR_BYTES)
+    reach = length - ANCHOR_BYTES + 1
+    smallest = _sliding(np.minimum, hashes, reach)
+    # Windows that span two texts choose nothing.
+    inside = np.repeat(block.ends, block.ends - block.starts)[: len(smallest)] - length
+    smallest[starts[: len(smallest)] > inside] = 0
+    chosen = np.flatnonzero(hashes == _sliding(np.maximum, np.pad(smallest, reach - 1), reach))
+    rows = np.searchsorted(block.ends, chosen, "right")
+    return hashes[chosen], rows, chosen - block.starts[rows]
 
 
 def maximal_repeats(texts: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -72,24 +86,30 @@ def maximal_repeats(texts: list[bytes], length: int) -> Iterator[tuple[int, np.n
             stack.append((size, low))
 
 
-def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """``id``, ``anchor`` and ``place`` of the anchors that occur in several documents."""
+def _anchors(texts: DataFrame, length: int) -> DataFrame:
+    """``id``, ``anchor`` and ``place`` of every anchor."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                found = [anchors(block.data[a:b], length) for a, b in zip(block.starts, block.ends, strict=True)]
-                rows = np.repeat(np.arange(block.first, block.last), [len(h) for h, _ in found])
+                hashes, rows, places = anchors(block, length)
                 yield pa.record_batch({
-                    "id": batch.column(0).take(pa.array(rows)),
-                    "anchor": np.concatenate([h for h, _ in found]).view(np.int64),
-                    "place": np.concatenate([p for _, p in found]),
+                    "id": batch.column(0).take(pa.array(rows + block.first)), "anchor": hashes.view(np.int64), "place": places,
                 })
 
     schema = T.StructType([texts.schema["id"], *T.StructType.fromDDL("anchor long, place long")])
-    every = texts.select("id", "text").mapInArrow(find, schema).repartition("anchor")
-    shared = every.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    return every.join(shared.select("anchor"), "anchor")
+    return texts.select("id", "text").mapInArrow(find, schema)
+
+
+def _shared_anchors(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """The anchors that occur in several documents.
+
+    Finding anchors is cheap next to storing them, so they are found once to
+    tell the shared ones and once more to place those.
+    """
+    found = _anchors(texts, length)
+    several = found.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    return found.join(scratch.save(several.select("anchor")), "anchor")
 
 
 def _contexts(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
@@ -117,7 +137,7 @@ def _contexts(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
 def _repeats(contexts: DataFrame, length: int) -> DataFrame:
     """For each distinct context: the spans in it that repeat, and the smallest id that has them."""
     distinct = contexts.groupBy("anchor", "context_hash").agg(F.min("id").alias("first"), F.first("context").alias("context"))
-    tasks = -(-distinct.count() // CONTEXTS_PER_TASK) or 1
+    tasks = -(-contexts.agg(F.approx_count_distinct("context_hash")).first()[0] // CONTEXTS_PER_TASK) or 1
 
     def scan(group: pa.Table) -> pa.Table:
         texts, first = group.column("context").to_pylist(), group.column("first").to_numpy()
@@ -155,10 +175,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = given.where(F.col("id").isNotNull())
     # With the anchor, the hash tells 128 bits of a context, so the occurrences can do without its bytes.
     contexts = scratch.save(
-        _contexts(texts, _shared_anchors(texts, length), length).withColumn("context_hash", F.xxhash64("context"))
+        _contexts(texts, _shared_anchors(texts, length, scratch), length).withColumn("context_hash", F.xxhash64("context"))
     )
     spans = (
-        contexts.drop("context").join(_repeats(contexts, length), ["anchor", "context_hash"]).where("source < id")
+        contexts.drop("context").join(scratch.save(_repeats(contexts, length)), ["anchor", "context_hash"]).where("source < id")
         .select("id", "text_hash", F.struct((F.col("low") + F.col("start")).alias("start"), (F.col("low") + F.col("end")).alias("end")).alias("span"))
         .groupBy("id", "text_hash").agg(F.array_sort(F.collect_set("span")).alias("spans"))
     )

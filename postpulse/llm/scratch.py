@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.session import checkpoint_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """Tables that one run of an operator writes and may remove again."""
@@ -24,8 +26,14 @@ class Scratch:
         self._saved: list[tuple[DataFrame, str]] = []
 
     def save(self, frame: DataFrame) -> DataFrame:
+        """``frame`` as a written table; the shuffle files of its plan go once it stands."""
         path = f"{self._root}/{len(self._saved)}"
-        frame.write.parquet(path)
+        before = self._spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            frame.write.parquet(path)
+        finally:
+            self._spark.conf.set(SHUFFLE_CLEANUP, before)
         saved = self._spark.read.schema(frame.schema).parquet(path)
         self._saved.append((saved, path))
         return saved
