@@ -34,6 +34,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.binding import once
 from postpulse.functions.literals import literal_json
 
 TOKEN_PATTERN = "[a-z0-9]{2,}"
@@ -99,10 +100,14 @@ def base_masses(token_array: Column, lexicon: EmbeddedLexicon) -> Column:
     """Struct of ``neg``, ``neu``, ``pos`` masses in ten-thousandths, as exact longs."""
     units = F.transform(token_array, lambda t: F.coalesce(lexicon.units(t), F.lit(0).cast("bigint")))
     zero = F.lit(0).cast("bigint")
-    pos = F.aggregate(F.filter(units, lambda u: u > 0), zero, lambda a, u: a + u + VALENCE_SCALE)
-    neg = F.aggregate(F.filter(units, lambda u: u < 0), zero, lambda a, u: a + VALENCE_SCALE - u)
-    neu = F.size(F.filter(units, lambda u: u == 0)).cast("bigint") * VALENCE_SCALE
-    return F.struct(neg.alias("neg"), neu.alias("neu"), pos.alias("pos"))
+
+    def masses(units: Column) -> Column:
+        pos = F.aggregate(F.filter(units, lambda u: u > 0), zero, lambda a, u: a + u + VALENCE_SCALE)
+        neg = F.aggregate(F.filter(units, lambda u: u < 0), zero, lambda a, u: a + VALENCE_SCALE - u)
+        neu = F.size(F.filter(units, lambda u: u == 0)).cast("bigint") * VALENCE_SCALE
+        return F.struct(neg.alias("neg"), neu.alias("neu"), pos.alias("pos"))
+
+    return once(units, masses)
 
 
 def shares_from_masses(masses: Column) -> Column:
@@ -120,7 +125,7 @@ def shares_from_masses(masses: Column) -> Column:
 
 def base_shares(clean: Column, lexicon: EmbeddedLexicon) -> Column:
     """Struct of base lexicon shares for a clean text column."""
-    return shares_from_masses(base_masses(tokens(clean), lexicon))
+    return once(base_masses(tokens(clean), lexicon), shares_from_masses)
 
 
 def _decide(neg: Column, pos: Column) -> Column:
@@ -159,26 +164,15 @@ def _folded_label(neg: Column, neu: Column, pos: Column) -> Column:
 
 
 def sentiment_label(neg: Column, neu: Column, pos: Column) -> Column:
-    """The label rule over three share columns (doubles); never null.
+    """The label rule over three share columns (doubles); never null."""
 
-    For use in a single expression.  :func:`with_sentiment_label` gives the
-    same result with the rare long case kept out of the common path.
-    """
-    unrolled = _unrolled_label(neg, neu, pos)
-    return F.when(unrolled.isNotNull(), unrolled).otherwise(_folded_label(neg, neu, pos))
+    def label(shares: Column) -> Column:
+        parts = shares["neg"], shares["neu"], shares["pos"]
+        return F.coalesce(_unrolled_label(*parts), _folded_label(*parts))
 
+    return once(F.struct(neg.alias("neg"), neu.alias("neu"), pos.alias("pos")), label)
 
-def with_sentiment_label(df: DataFrame, neg: str, neu: str, pos: str, out: str = "sentiment") -> DataFrame:
-    """Add the label rule's result as column ``out``.
 
-    The first rounds are written out and settle almost every row; the rest
-    fold over further rounds.  They are separate projections so that Spark's
-    common-subexpression elimination cannot hoist the fold out of its branch
-    and run it for every row.
-    """
-    args = (F.col(neg), F.col(neu), F.col(pos))
-    first = df.withColumn("_label", _unrolled_label(*args))
-    return first.withColumn(
-        out,
-        F.when(F.col("_label").isNotNull(), F.col("_label")).otherwise(_folded_label(*args)),
-    ).drop("_label")
+def with_sentiment_label(df: DataFrame, neg: str, neu: str, pos: str, out: str = "sentiment") -> DataFrame:
+    """Add the label rule's result as column ``out``."""
+    return df.withColumn(out, sentiment_label(F.col(neg), F.col(neu), F.col(pos)))

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.binding import once
 from postpulse.functions.entities import decode_entities
 
 __all__ = [
@@ -101,8 +102,7 @@ def clean_text(text: Column, null_as: str | None = "None") -> Column:
 # The entity decoder reads its input several times (a test for '&', a test
 # for rare references, and the decoding itself).  Nesting the steps as one
 # expression would copy each inner step into every one of those reads, so
-# the DataFrame forms below give each step its own projection and every row
-# is cleaned exactly once per step.
+# the DataFrame forms below bind each step's input once.
 
 
 def with_markup_stripped(df: DataFrame, text_col: str, out_col: str, decode_first: bool = False) -> DataFrame:
@@ -110,10 +110,10 @@ def with_markup_stripped(df: DataFrame, text_col: str, out_col: str, decode_firs
     tmp = f"_{out_col}_stage"
     src = text_col
     if decode_first:
-        df = df.withColumn(tmp, decode_entities(F.col(src)))
+        df = df.withColumn(tmp, once(F.col(src), decode_entities))
         src = tmp
     df = df.withColumn(tmp, F.regexp_replace(F.col(src), MARKUP_PATTERN, ""))
-    return df.withColumn(out_col, decode_entities(F.col(tmp))).drop(tmp)
+    return df.withColumn(out_col, once(F.col(tmp), decode_entities)).drop(tmp)
 
 
 def with_clean_text(df: DataFrame, text_col: str = "text", out_col: str = "clean",

@@ -8,37 +8,33 @@ repeated rows get identical results.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.dates import post_date
 from postpulse.functions.sentiment import (
     EmbeddedLexicon,
-    base_masses,
+    base_shares,
     embed_lexicon,
     sentiment_label,
-    shares_from_masses,
-    with_sentiment_label,
-    tokens,
 )
 from postpulse.functions.text import with_clean_text
 from postpulse.schema import ENRICHED_COLUMNS
 
 
+#: Session setting with the number of partitions for text work; unset, the input's own splits are kept.
+TEXT_PARTITIONS = "spark.postpulse.textPartitions"
+
+
 def spread_for_text_work(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over all cores when the input has fewer splits than cores.
+    """Deal the rows over as many partitions as ``TEXT_PARTITIONS`` says, if it is set.
 
-    Cleaning and scoring cost far more CPU per row than reading, so a small
-    input stored as one or two row groups would otherwise run on one or two
-    cores.  Large inputs already have many splits and are left as they are,
-    so no shuffle is added at scale.
+    Cleaning and scoring cost far more CPU per row than reading.  A table
+    stored as one or two row groups cannot be split by the scan, so a session
+    that works on such tables sets this to its number of cores.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(TEXT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def require_embedded(lexicon: DataFrame) -> EmbeddedLexicon:
@@ -48,25 +44,16 @@ def require_embedded(lexicon: DataFrame) -> EmbeddedLexicon:
     return embedded
 
 
-def label_from_shares(shares: Column) -> Column:
-    return sentiment_label(shares["neg"], shares["neu"], shares["pos"])
-
-
 def with_scores(posts: DataFrame, lexicon: EmbeddedLexicon, text_col: str = "text",
                 clean_col: str = "clean") -> DataFrame:
     """Add ``clean`` text, base ``neg``/``neu``/``pos`` shares and ``sentiment``."""
-    # Each stage is its own projection so that Spark computes it once per row
-    # rather than inlining it into every later reference.
     cleaned = with_clean_text(spread_for_text_work(posts), text_col, clean_col)
-    massed = cleaned.withColumn("_masses", base_masses(tokens(F.col(clean_col)), lexicon))
-    scored = massed.withColumn("_shares", shares_from_masses(F.col("_masses"))).drop("_masses")
-    shares = scored.select(
-        "*",
-        F.col("_shares.neg").alias("neg"),
-        F.col("_shares.neu").alias("neu"),
-        F.col("_shares.pos").alias("pos"),
+    scored = cleaned.withColumn("_shares", base_shares(F.col(clean_col), lexicon))
+    shares = [F.col("_shares")[name] for name in ("neg", "neu", "pos")]
+    return scored.select(
+        "*", *[share.alias(name) for share, name in zip(shares, ("neg", "neu", "pos"), strict=True)],
+        sentiment_label(*shares).alias("sentiment"),
     ).drop("_shares")
-    return with_sentiment_label(shares, "neg", "neu", "pos")
 
 
 def enrich_posts(raw: DataFrame, lexicon: EmbeddedLexicon) -> DataFrame:
