@@ -5,8 +5,7 @@ table whose size is checked before use) is embedded in the plan as a literal
 array of hash buckets, each a small map.  A token is looked up by hashing it
 with Spark's own ``hash`` into its bucket, so a lookup costs a handful of
 comparisons whatever the lexicon size.  Lexicons beyond
-``MAX_EMBEDDED_LEXICON`` rows are scored relationally instead, with a join on
-distinct clean texts (:func:`postpulse.operators.scoring.score_by_join`).
+``MAX_EMBEDDED_LEXICON`` rows are refused.
 
 Base scorer
 -----------

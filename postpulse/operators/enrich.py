@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.dates import post_date
 from postpulse.functions.sentiment import (
+    MAX_EMBEDDED_LEXICON,
     EmbeddedLexicon,
     base_shares,
     embed_lexicon,
@@ -40,7 +41,7 @@ def spread_for_text_work(df: DataFrame) -> DataFrame:
 def require_embedded(lexicon: DataFrame) -> EmbeddedLexicon:
     embedded = embed_lexicon(lexicon)
     if embedded is None:
-        raise ValueError("lexicon is too large to embed; use postpulse.operators.scoring.score_by_join")
+        raise ValueError(f"lexicon has more than {MAX_EMBEDDED_LEXICON} scoring tokens")
     return embedded
 
 

@@ -3,25 +3,14 @@
 * distinct accounts per day: HyperLogLog++ (``approx_count_distinct``);
 * repost-count quantiles per day: Greenwald-Khanna summaries
   (``percentile_approx``), whose answers are values of the data;
-* heavy-hitter hashtags: Misra-Gries summaries built per task and merged.
-
-A Misra-Gries summary with ``k`` counters undercounts every item by at most
-``n / (k + 1)`` for ``n`` items, and summaries of disjoint parts merge by
-adding counters, with the errors adding up to the same bound over the whole
-input.  Each task keeps at most ``k`` counters whatever its input size, and
-the merge shuffles at most ``k`` rows per task.
+* heavy-hitter hashtags: a frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.hashtag_reports import tag_rows
 from postpulse.operators.reports import dated
 
 
@@ -41,46 +30,21 @@ def approx_retweet_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
-def misra_gries(items: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """Summarise one task's items into at most ``k`` (item, count) counters."""
-    counters: dict[str, int] = {}
-    for batch in items:
-        for item in batch["item"]:
-            if item in counters:
-                counters[item] += 1
-            elif len(counters) < k:
-                counters[item] = 1
-            else:
-                for key in list(counters):
-                    counters[key] -= 1
-                    if counters[key] == 0:
-                        del counters[key]
-    yield pd.DataFrame({"item": list(counters), "count": list(counters.values())}, columns=["item", "count"])
-
+def approx_top_hashtags(tagged: DataFrame, support: float = 0.01, reported: int = 2_000,
+                        counters: int = 20_000) -> DataFrame:
+    """Heavy-hitter tags of English posts: every tag on ``support`` of the posts, none on less than half of that.
 
-def heavy_hitters(items: DataFrame, item_col: str, rows: int, support: float = 0.01,
-                  exclude_below: float = 0.005, max_error: float = 0.002) -> DataFrame:
-    """Items occurring in at least ``support * rows`` rows, with estimated counts.
-
-    ``items`` has one row per occurrence.  Items below ``exclude_below * rows``
-    are never reported and every estimate is within ``max_error * rows``.
+    A frequent-items sketch of ``counters`` counters is off by at most about
+    ``2.7 / counters`` of all tag uses, so its estimates stay within a fifth of
+    ``support`` while posts have up to fifteen tags on average.
     """
-    occurrences = items.count()
-    allowed = min(max_error, (support - exclude_below) / 2) * max(rows, 1)
-    k = max(16, math.ceil(occurrences / max(allowed, 1e-9)))
-    summaries = items.select(F.col(item_col).cast("string").alias("item")).mapInPandas(
-        lambda it: misra_gries(it, k), "item string, count long"
+    uses = tagged.select(F.posexplode_outer("tags").alias("place", "tag"))
+    sketch = uses.agg(
+        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("posts"),
+        F.expr(f"approx_top_k(tag, {reported}, {counters})").alias("found"),
     )
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"))
-    # Estimates undercount by at most `allowed`, so this threshold keeps every
-    # item at `support` and drops every item below `exclude_below`.
-    threshold = support * rows - allowed
-    return merged.where(F.col("count") >= threshold).select(
-        F.col("item").alias(item_col), F.col("count").cast("double").alias("count")
+    return (
+        sketch.select("posts", F.inline("found").alias("hashtags", "count"))
+        .where(F.col("hashtags").isNotNull() & (F.col("count") >= 0.75 * support * F.col("posts")))
+        .select("hashtags", F.col("count").cast("double").alias("count"))
     )
-
-
-def approx_top_hashtags(tagged: DataFrame) -> DataFrame:
-    """Heavy-hitter tags of English posts: every tag on 1% of posts, none under 0.5%."""
-    rows = tagged.count()
-    return heavy_hitters(tag_rows(tagged), "hashtags", rows)

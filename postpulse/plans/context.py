@@ -46,6 +46,10 @@ class PostsContext:
     def latest(self) -> DataFrame:
         return latest_extracts(self.raw)
 
+    def latest_of(self, posts: DataFrame) -> DataFrame:
+        """The latest extract of each post whose ``tweetid`` is in ``posts``."""
+        return latest_extracts(self.raw.join(posts.select("tweetid"), "tweetid", "left_semi").select(self.raw.columns))
+
     def tagged_english(self) -> DataFrame:
         """English enriched posts with their normalised tag set in ``tags``."""
         return english(self.enriched).select(

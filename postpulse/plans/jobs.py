@@ -6,10 +6,9 @@
   replacing the whole table.
 * ``build_reports``: the published table to the four dashboard report
   tables, each replaced.
-* ``full_refresh``: the three in order.  Each stage writes to a staging
-  location first and then replaces its output, so a run stopped part way and
-  started again with the same arguments ends with exactly the outputs of one
-  clean run.
+* ``full_refresh``: the three in order.  Each stage replaces its
+  whole output, so a run stopped part way and started again with the same
+  arguments ends with exactly the outputs of one clean run.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from postpulse.functions.hashtags import CharFolds, extract_hashtags
 from postpulse.functions.sentiment import EmbeddedLexicon
 from postpulse.operators.enrich import enrich_posts
 from postpulse.operators.hashtag_reports import english, top_hashtags
-from postpulse.operators.reports import daily_counts, daily_sentiment_counts, sentiment_counts
+from postpulse.operators.reports import daily_sentiment_counts
 from postpulse.schema import ENRICHED_COLUMNS, REPORT_TABLES
 from postpulse.sources.export_csv import read_export_csv
 from postpulse.sources.warehouse import (
@@ -67,36 +66,33 @@ class ReportNames:
     top_hashtags: str = REPORT_TABLES["top_hashtags"]
 
 
-def dashboard_reports(posts: DataFrame, folds: CharFolds) -> dict[str, DataFrame]:
-    """The four dashboard reports of an enriched posts table.
+def build_reports(spark: SparkSession, dataset: str, source_table: str, folds: CharFolds,
+                  names: ReportNames = ReportNames(), staging: str | None = None) -> dict[str, DataFrame]:
+    """Compute the four reports from ``dataset.source_table`` and replace the report tables.
 
-    The three count reports come from one aggregate: per (date, label)
-    counts are computed once and summed again for the other two, so the
-    posts are scanned once for them.
+    Posts per date and per label are summed from the written table of posts per
+    date and label, so the posts are scanned once for the three of them.
     """
-    by_day_label = daily_sentiment_counts(posts)
+    posts = spark.table(table_name(dataset, source_table))
+
+    def replace(key: str, report: DataFrame) -> DataFrame:
+        name = table_name(dataset, getattr(names, key))
+        overwrite_table(spark, report, name, staging)
+        return spark.table(name)
+
+    def totals(column: str) -> DataFrame:
+        return daily.groupBy(column).agg(F.sum("count").cast("bigint").alias("count"))
+
+    daily = replace("daily_sentiment_counts", daily_sentiment_counts(posts))
     tagged = english(posts).select("date", "sentiment", extract_hashtags(F.col("hashtags"), folds).alias("tags"))
     return {
-        "daily_sentiment_counts": by_day_label,
-        "sentiment_counts": by_day_label.groupBy("sentiment").agg(F.sum("count").cast("bigint").alias("count")),
-        "daily_counts": by_day_label.groupBy("date").agg(F.sum("count").cast("bigint").alias("count")),
-        "top_hashtags": top_hashtags(tagged).select("hashtags", "count"),
+        "daily_sentiment_counts": daily,
+        "sentiment_counts": replace("sentiment_counts", totals("sentiment")),
+        "daily_counts": replace("daily_counts", totals("date")),
+        "top_hashtags": replace("top_hashtags", top_hashtags(tagged).select("hashtags", "count")),
     }
 
 
-def build_reports(spark: SparkSession, dataset: str, source_table: str, folds: CharFolds,
-                  names: ReportNames = ReportNames(), staging: str | None = None) -> dict[str, DataFrame]:
-    """Compute the four reports from ``dataset.source_table`` and replace the report tables."""
-    posts = spark.table(table_name(dataset, source_table))
-    reports = dashboard_reports(posts, folds)
-    written = {}
-    for key, df in reports.items():
-        name = table_name(dataset, getattr(names, key))
-        overwrite_table(spark, df, name, staging)
-        written[key] = spark.table(name)
-    return written
-
-
 def reports_union(reports: dict[str, DataFrame], names: ReportNames = ReportNames()) -> DataFrame:
     """The four reports as one frame with a ``report`` column naming each table."""
     shape = ["report", "date", "sentiment", "hashtags", "count"]

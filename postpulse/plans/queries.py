@@ -116,6 +116,31 @@ def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(spark, ctx.raw, out, ctx.lexicon)
 
 
+def _published(spark: SparkSession, ctx: PostsContext, run: str) -> tuple[str, str]:
+    """Ingest and publish the posts below the folder ``run``; the dataset and table names."""
+    from postpulse.plans.jobs import ingest, publish
+
+    lake, dataset, table = os.path.join(run, "enriched"), os.path.basename(run).replace("-", "_"), "all_tweets_partitioned"
+    ingest(spark, ctx.raw, lake, ctx.lexicon)
+    publish(spark, lake, os.path.join(run, "staging"), dataset, table, os.path.join(run, "warehouse"))
+    return dataset, table
+
+
+def publish_posts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched dataset as a warehouse table partitioned by date."""
+    dataset, table = _published(spark, PostsContext(spark, data_dir), new_run_dir(spark, "publish_posts_table"))
+    return spark.table(f"{dataset}.{table}")
+
+
+def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four dashboard report tables of the published posts, as one frame."""
+    from postpulse.plans import jobs
+
+    ctx, run = PostsContext(spark, data_dir), new_run_dir(spark, "build_reports")
+    dataset, table = _published(spark, ctx, run)
+    return jobs.reports_union(jobs.build_reports(spark, dataset, table, ctx.folds, staging=os.path.join(run, "staging")))
+
+
 def _report(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     return _save(spark, df, table)
 
@@ -313,10 +338,11 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_latest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All extracts merged into an empty current-posts table keyed by tweetid."""
-    from postpulse.plans.current import merge_into_table
+    from postpulse.plans.current import CurrentTable
 
-    target = os.path.join(new_run_dir(spark, "upsert_latest_extracts"), "current_posts")
-    return merge_into_table(spark, tables.tweets(spark, data_dir), target)
+    target = CurrentTable(spark, os.path.join(new_run_dir(spark, "upsert_latest_extracts"), "current_posts"))
+    target.merge(tables.tweets(spark, data_dir))
+    return target.read()
 
 
 def user_profiles_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,7 +377,7 @@ def lexicon_label_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion table of human consensus against the lexicon labels of latest extracts."""
     ctx = PostsContext(spark, data_dir)
     consensus = A.consensus_labels(tables.sentiment_annotations(spark, data_dir))
-    predicted = ctx.scored(ctx.latest).select("tweetid", "sentiment")
+    predicted = ctx.scored(ctx.latest_of(consensus)).select("tweetid", "sentiment")
     return A.label_accuracy(consensus, predicted)
 
 
@@ -375,7 +401,7 @@ def learn_token_valences(spark: SparkSession, data_dir: str) -> DataFrame:
     consensus = A.consensus_labels(tables.sentiment_annotations(spark, data_dir)).where(
         F.col("consensus").isNotNull()
     )
-    posts = ctx.scored(ctx.latest).select("tweetid", "clean").join(consensus, "tweetid")
+    posts = ctx.scored(ctx.latest_of(consensus)).select("tweetid", "clean").join(consensus, "tweetid")
     vote = F.when(F.col("consensus") == "POSITIVE", 1.0).when(F.col("consensus") == "NEGATIVE", -1.0).otherwise(0.0)
     per_token = posts.select(vote.alias("vote"), F.explode(F.array_distinct(tokens(F.col("clean")))).alias("token"))
     fitted = per_token.groupBy("token").agg(F.count(F.lit(1)).alias("posts"), F.sum("vote").alias("_sum"))

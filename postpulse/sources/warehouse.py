@@ -1,9 +1,8 @@
 """Writing the enriched dataset and warehouse tables.
 
 Tables live in Spark's catalog as external Parquet tables.  The posts table
-is partitioned by date; it is written after a shuffle on (date, salt) so that
-each date is written by a bounded number of tasks and a very busy date is
-still spread over ``files_per_date`` tasks instead of one.
+is partitioned by date and dealt out by date before it is written, with busy
+dates split by size.
 """
 
 from __future__ import annotations
@@ -13,8 +12,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_FILES_PER_DATE = 4
-
 
 def table_name(dataset: str, table: str) -> str:
     return f"`{dataset}`.`{table}`"
@@ -31,22 +28,19 @@ def write_lake(df: DataFrame, path: str, files: int) -> None:
     df.repartition(files).write.mode("overwrite").parquet(path)
 
 
-def _spread_by_date(df: DataFrame, files_per_date: int) -> DataFrame:
-    # Rows of one date go to `files_per_date` tasks chosen by a hash of the
-    # row, so the layout is deterministic and a hot date is split.
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_date))
-    return df.repartition(F.col("date"), salt)
+def _spread_by_date(df: DataFrame) -> DataFrame:
+    # Adaptive execution splits a busy date over several tasks and joins quiet ones, by size.
+    return df.hint("rebalance", F.col("date"))
 
 
-def replace_table_partitioned(spark: SparkSession, df: DataFrame, name: str, location: str,
-                              files_per_date: int = DEFAULT_FILES_PER_DATE) -> None:
+def replace_table_partitioned(spark: SparkSession, df: DataFrame, name: str, location: str) -> None:
     """Replace the whole table ``name`` with ``df``, partitioned by ``date``.
 
     Static overwrite: dates missing from ``df`` disappear from the table.
     """
     path = os.path.join(location, name.replace("`", "").replace(".", "/"))
     (
-        _spread_by_date(df, files_per_date)
+        _spread_by_date(df)
         .write.mode("overwrite")
         .partitionBy("date")
         .option("path", path)
@@ -54,15 +48,14 @@ def replace_table_partitioned(spark: SparkSession, df: DataFrame, name: str, loc
     )
 
 
-def replace_date_partitions(spark: SparkSession, df: DataFrame, name: str,
-                            files_per_date: int = DEFAULT_FILES_PER_DATE) -> None:
+def replace_date_partitions(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Overwrite only the date partitions present in ``df``; other dates are not touched.
 
     Writing the same rows again leaves the table unchanged.
     """
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
     (
-        _spread_by_date(df, files_per_date)
+        _spread_by_date(df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")

@@ -27,7 +27,7 @@ from postpulse.functions.hashtags import CharFolds, extract_hashtags
 from postpulse.functions.sentiment import EmbeddedLexicon
 from postpulse.operators.enrich import enrich_posts
 from postpulse.operators.hashtag_reports import english
-from postpulse.plans.current import merge_into_table
+from postpulse.plans.current import CurrentTable
 from postpulse.schema import RAW_POSTS
 
 
@@ -85,8 +85,7 @@ def hourly_hashtag_stream(spark: SparkSession, source: str, table: str, checkpoi
 def latest_extracts_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                            files_per_batch: int | None = None) -> DataFrame:
     """Merge every arriving batch of extracts into the current-posts table at ``table``."""
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_into_table(spark, batch, table)
-
-    _run(read_raw_stream(spark, source, files_per_batch).writeStream.foreachBatch(merge), checkpoint)
-    return spark.read.parquet(table)
+    current = CurrentTable(spark, table)
+    merges = read_raw_stream(spark, source, files_per_batch).writeStream.foreachBatch(lambda batch, _: current.merge(batch))
+    _run(merges, checkpoint)
+    return current.read()
