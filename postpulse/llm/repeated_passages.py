@@ -14,9 +14,11 @@ repeat, with all its occurrences; others are part of a longer repeat further lef
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,14 +55,55 @@ def anchors(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return hashes[chosen], rows, chosen - block.starts[rows]
 
 
-def maximal_repeats(texts: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Size, text numbers and start places of every maximal repeat of at least ``length`` bytes."""
+@dataclass
+class Repeats:
+    """Maximal repeats: repeat k has ``sizes[k]`` bytes and occurs at suffixes ``lows[k]`` to ``highs[k]`` (inclusive).
+
+    Suffix i is the one of text ``owner[i]`` from byte ``start[i]`` on.
+    """
+
+    owner: np.ndarray
+    start: np.ndarray
+    sizes: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    def spans(self, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, start and end of the occurrences in texts whose ``first`` is not the smallest of the repeat."""
+        ranks = np.append(first[self.owner], np.iinfo(first.dtype).max)
+        bounds = np.stack([self.lows, self.highs + 1], axis=1).ravel()
+        lowest = np.minimum.reduceat(ranks, bounds)[::2] if len(bounds) else ranks[:0]
+        highest = np.maximum.reduceat(np.append(ranks[:-1], ranks[:1]), bounds)[::2] if len(bounds) else ranks[:0]
+        mixed = lowest < highest
+        lows, counts = self.lows[mixed], (self.highs - self.lows + 1)[mixed]
+        at = np.arange(counts.sum()) + np.repeat(lows - np.cumsum(counts) + counts, counts)
+        later = ranks[at] > np.repeat(lowest[mixed], counts)
+        at, sizes = at[later], np.repeat(self.sizes[mixed], counts)[later]
+        return self.owner[at], self.start[at], self.start[at] + sizes
+
+
+def merge_spans(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join the spans of each owner that overlap or touch; sorted by owner and start."""
+    order = np.lexsort((start, owner))
+    owner, start, end = owner[order], start[order], end[order]
+    if not len(owner):
+        return owner, start, end
+    # Places of later owners lie beyond all of earlier ones, so one running maximum serves all.
+    shift = owner * (int(end.max()) + 1)
+    reached = np.maximum.accumulate(end + shift)
+    opens = np.append(True, (start + shift)[1:] > reached[:-1]) | np.append(True, owner[1:] != owner[:-1])
+    closes = np.append(np.flatnonzero(opens)[1:] - 1, len(owner) - 1)
+    return owner[opens], start[opens], reached[closes] - shift[closes]
+
+
+def maximal_repeats(texts: list[bytes], length: int) -> Repeats:
+    """Every maximal repeat of at least ``length`` bytes, with all its occurrences."""
     sizes = np.array([len(t) for t in texts])
     counts = np.maximum(sizes - length + 1, 0)
     owner = np.repeat(np.arange(len(texts)), counts)
     start = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     if not len(owner):
-        return
+        return Repeats(owner, start, *np.empty((3, 0), np.int64))
     widest = int(sizes.max())
     padded = np.zeros((len(texts), 2 * widest), np.uint8)
     for k, text in enumerate(texts):
@@ -76,14 +119,16 @@ def maximal_repeats(texts: list[bytes], length: int) -> Iterator[tuple[int, np.n
     before = np.where(start > 0, padded[owner, np.maximum(start - 1, 0)].astype(np.int64), -1 - np.arange(len(owner)))
     changes = np.append(0, np.cumsum(before[1:] != before[:-1]))
     stack: list[tuple[int, int]] = []
+    found: list[tuple[int, int, int]] = []
     for at in np.flatnonzero((common >= length) | (np.append(0, common[:-1]) >= length)).tolist():
         low, size = at, int(common[at])
         while stack and stack[-1][0] > size:
             depth, low = stack.pop()
             if changes[at] > changes[low]:
-                yield depth, owner[low : at + 1], start[low : at + 1]
+                found.append((depth, low, at))
         if size >= length and (not stack or stack[-1][0] < size):
             stack.append((size, low))
+    return Repeats(owner, start, *np.array(found, np.int64).reshape(-1, 3).T)
 
 
 def _anchors(texts: DataFrame, length: int) -> DataFrame:
@@ -135,28 +180,29 @@ def _contexts(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
 
 
 def _repeats(contexts: DataFrame, length: int) -> DataFrame:
-    """For each distinct context: the spans in it that repeat, and the smallest id that has them."""
-    distinct = contexts.groupBy("anchor", "context_hash").agg(F.min("id").alias("first"), F.first("context").alias("context"))
+    """Spans of distinct contexts that repeat: in documents after ``after``, or in all where that is null."""
+    distinct = contexts.groupBy("anchor", "context_hash").agg(
+        F.min("id").alias("first"), F.max("id").alias("last"), F.first("context").alias("context")
+    )
     tasks = -(-contexts.agg(F.approx_count_distinct("context_hash")).first()[0] // CONTEXTS_PER_TASK) or 1
 
     def scan(group: pa.Table) -> pa.Table:
-        texts, first = group.column("context").to_pylist(), group.column("first").to_numpy()
-        sizes = np.array([len(t) for t in texts])
-        # A context that several documents share is a repeat by itself.
-        found = [(np.arange(len(texts)), np.zeros(len(texts), np.int64), sizes, first)]
-        for size, owner, start in maximal_repeats(texts, length):
-            found.append((owner, start, start + size, np.full(len(owner), first[owner].min())))
-        owner, start, end, source = (np.concatenate(c) for c in zip(*found, strict=True))
-        useful = (end - start >= length) & ((source < first[owner]) | (np.arange(len(owner)) < len(texts)))
-        rows = pa.array(owner[useful])
+        texts = group.column("context").to_pylist()
+        first, last = group.column("first").to_numpy(), group.column("last").to_numpy()
+        owner, start, end = merge_spans(*maximal_repeats(texts, length).spans(first))
+        # A context that several documents share is a repeat by itself, for all but the first of them.
+        shared = np.flatnonzero(first < last)
+        whole = np.array([len(t) for t in texts])[shared]
+        rows = pa.array(np.append(owner, shared))
         return pa.table({
             "anchor": group.column("anchor").take(rows), "context_hash": group.column("context_hash").take(rows),
-            "start": start[useful], "end": end[useful], "source": source[useful],
-        })
+            "start": np.append(start, np.zeros_like(whole)), "end": np.append(end, whole),
+            "after": pa.array(np.append(first[owner], first[shared]), mask=np.append(np.ones(len(owner), bool), np.zeros(len(shared), bool))),
+        }).filter(pc.greater_equal(np.append(end - start, whole), length))
 
     return (
         distinct.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks))).groupBy("task")
-        .applyInArrow(scan, "anchor long, context_hash long, start long, end long, source long")
+        .applyInArrow(scan, "anchor long, context_hash long, start long, end long, after long")
     )
 
 
@@ -178,28 +224,27 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         _contexts(texts, _shared_anchors(texts, length, scratch), length).withColumn("context_hash", F.xxhash64("context"))
     )
     spans = (
-        contexts.drop("context").join(scratch.save(_repeats(contexts, length)), ["anchor", "context_hash"]).where("source < id")
+        contexts.drop("context").join(scratch.save(_repeats(contexts, length)), ["anchor", "context_hash"]).where("after is null or after < id")
         .select("id", "text_hash", F.struct((F.col("low") + F.col("start")).alias("start"), (F.col("low") + F.col("end")).alias("end")).alias("span"))
-        .groupBy("id", "text_hash").agg(F.array_sort(F.collect_set("span")).alias("spans"))
+        .groupBy("id", "text_hash").agg(F.collect_list("span").alias("spans"))
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed, kept, sizes = [], [], []
-            for text, spans in zip(batch.column(1), batch.column(2), strict=True):
-                data, runs = text.as_py().encode(), []
-                for span in spans.as_py() or []:
-                    if runs and span["start"] <= runs[-1]["end"]:
-                        runs[-1]["end"] = max(runs[-1]["end"], span["end"])
-                    else:
-                        runs.append(span)
-                bounds = [0, *(b for run in runs for b in (run["start"], run["end"])), len(data)]
-                removed.append(runs)
+            spans = pc.list_flatten(batch.column(2))
+            rows, starts, ends = merge_spans(
+                pc.list_parent_indices(batch.column(2)).to_numpy(), spans.field("start").to_numpy(), spans.field("end").to_numpy()
+            )
+            offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1))
+            kept, sizes = [], []
+            for text, low, high in zip(batch.column(1), offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+                data = text.as_py().encode()
                 sizes.append(len(data))
-                kept.append(b"".join(data[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True)))
+                kept.append(b"".join(data[a:b] for a, b in zip([0, *ends[low:high].tolist()], [*starts[low:high].tolist(), len(data)], strict=True)))
+            runs = pa.StructArray.from_arrays([pa.array(starts, pa.int64()), pa.array(ends, pa.int64())], ["start", "end"])
             yield pa.record_batch({
                 id_col: batch.column(0), "n_bytes": pa.array(sizes, pa.int64()),
-                "removed": pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), "kept": pa.array(kept, pa.binary()),
+                "removed": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), runs), "kept": pa.array(kept, pa.binary()),
             })
 
     added = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
