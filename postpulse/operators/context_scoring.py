@@ -29,6 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.binding import once
 from postpulse.functions.literals import literal_string_map
 from postpulse.functions.sentiment import VALENCE_SCALE, EmbeddedLexicon, with_sentiment_label
 
@@ -73,30 +74,36 @@ def with_context_scores(df: DataFrame, clean_col: str, lexicon: EmbeddedLexicon,
         F.lit(0),
     )
 
-    def kind_at(i: Column) -> Column:
-        return F.when(i >= 1, kinds[F.lower(F.element_at(w, F.greatest(i, F.lit(1))))])
-
-    def valence(i: Column) -> Column:
-        word = F.element_at(w, i)
-        base = F.coalesce(lexicon.units(F.lower(word)), F.lit(0)).cast("double") / VALENCE_SCALE
-        sign = F.signum(base)
-        caps = F.when(mixed & (word == F.upper(word)) & word.rlike("[A-Z]"), sign * rules.caps).otherwise(0.0)
-        degree = F.lit(0.0)
-        for dist, damp in ((1, 1.0), (2, 0.95), (3, 0.9)):
-            k = kind_at(i - dist)
-            degree = degree + F.when(k == "booster", sign * rules.degree * damp).when(
-                k == "dampener", -sign * rules.degree * damp).otherwise(0.0)
-        negated = (kind_at(i - 1) == "negator") | (kind_at(i - 2) == "negator") | (kind_at(i - 3) == "negator")
-        v = base + caps + degree
-        v = F.when(F.coalesce(negated, F.lit(False)), v * rules.negation).otherwise(v)
-        v = (
-            F.when((contrast_at > 0) & (i < contrast_at), v * rules.contrast_before)
-            .when((contrast_at > 0) & (i > contrast_at), v * rules.contrast_after)
-            .otherwise(v)
-        )
-        return F.when(base == 0, F.lit(0.0)).otherwise(v)
-
-    vals = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.when(n > 0, valence(i)))
+    def valences(scene: Column) -> Column:
+        # What holds for the whole text is worked out before the walk over its words.
+        w, mixed, contrast_at = scene["words"], scene["mixed"], scene["contrast_at"]
+
+        def kind_at(i: Column) -> Column:
+            return F.when(i >= 1, kinds[F.lower(F.element_at(w, F.greatest(i, F.lit(1))))])
+
+        def valence(i: Column) -> Column:
+            word = F.element_at(w, i)
+            base = F.coalesce(lexicon.units(F.lower(word)), F.lit(0)).cast("double") / VALENCE_SCALE
+            sign = F.signum(base)
+            caps = F.when(mixed & (word == F.upper(word)) & word.rlike("[A-Z]"), sign * rules.caps).otherwise(0.0)
+            degree = F.lit(0.0)
+            for dist, damp in ((1, 1.0), (2, 0.95), (3, 0.9)):
+                k = kind_at(i - dist)
+                degree = degree + F.when(k == "booster", sign * rules.degree * damp).when(
+                    k == "dampener", -sign * rules.degree * damp).otherwise(0.0)
+            negated = (kind_at(i - 1) == "negator") | (kind_at(i - 2) == "negator") | (kind_at(i - 3) == "negator")
+            v = base + caps + degree
+            v = F.when(F.coalesce(negated, F.lit(False)), v * rules.negation).otherwise(v)
+            v = (
+                F.when((contrast_at > 0) & (i < contrast_at), v * rules.contrast_before)
+                .when((contrast_at > 0) & (i > contrast_at), v * rules.contrast_after)
+                .otherwise(v)
+            )
+            return F.when(base == 0, F.lit(0.0)).otherwise(v)
+
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(w), F.lit(1))), lambda i: F.when(F.size(w) > 0, valence(i)))
+
+    vals = once(F.struct(w.alias("words"), mixed.alias("mixed"), contrast_at.alias("contrast_at")), valences)
     staged = staged.withColumn("_v", F.filter(vals, lambda x: x.isNotNull()))
     v = F.col("_v")
     pos = F.aggregate(F.filter(v, lambda x: x > 0), F.lit(0.0), lambda a, x: a + x + 1)
