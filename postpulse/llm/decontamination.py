@@ -1,14 +1,11 @@
-"""Benchmark passages in documents, exact or edited, by locality-sensitive hashing for edit distance.
-
-The CGK embedding walks through a string with a shared random function that
-decides, step by step, whether to move on.  Two strings a few edits apart soon
-walk in step again, so their walks differ in few places: edit distance becomes
-Hamming distance.  Samples of a few places each then serve as hash keys, and
-several walks with many samples reach the wanted recall.
-
-Windows have an item's own size.  They are laid wherever a text holds, at the
-start of a word, bytes that also stand at the start of a word of the item, so
-shifted passages are met too.  Every candidate is verified by exact edit distance.
+"""Benchmark passages in documents, exact or edited, by shared seeds and grams.
+
+A place is looked at where a word of the text and a word of an item begin with
+the same bytes.  Every edit changes at most ``GRAM_BYTES`` of an item's short
+grams, so a passage within the allowed edits keeps most of them: counting the
+grams around the place rules out nearly all chance meetings and no true one.
+What is left is verified by exact edit distance with both ends free, so bytes
+put in or left out count once, as the edits they are.
 """
 
 from __future__ import annotations
@@ -22,73 +19,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postpulse.llm.text_arrays import BLOCK_BYTES, LOWER_BYTE_CODES, NOT_SPACE, RollingHash, TextBlock, find_words, mix64, text_blocks
+from postpulse.llm.text_arrays import BLOCK_BYTES, LOWER_BYTE_CODES, NOT_SPACE, RollingHash, TextBlock, find_words, text_blocks
 
-SEED_BYTES = 12
+SEED_BYTES = 10
+GRAM_BYTES = 4
+GRAM_BITS = 15
 SHORTEST_ITEM = 24
-WALKS, SAMPLES, PLACES = 4, 8, 4
 ITEMS_PER_SCAN = 5000
-WINDOWS_AT_ONCE = 20_000
+GRAMS_AT_ONCE = 4_000_000
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 
 
-def _turns(walk: int, steps: int) -> np.ndarray:
-    """Whether the walk moves on, by step and byte."""
-    cells = np.arange(steps * 256, dtype=np.uint64) + np.uint64(walk << 40)
-    return (mix64(cells) & np.uint64(1)).astype(np.int64).reshape(steps, 256)
-
+def gram_cells(data: np.ndarray) -> np.ndarray:
+    """A number below ``2 ** GRAM_BITS`` for the gram that begins at each byte, but for the last few."""
+    grams, count = np.uint32(0), max(len(data) - GRAM_BYTES + 1, 0)
+    for k in range(GRAM_BYTES):
+        grams = data[k : k + count].astype(np.uint32) << np.uint32(8 * k) | grams
+    return grams * np.uint32(2654435761) >> np.uint32(32 - GRAM_BITS)
 
-def cgk_samples(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, walk: int) -> np.ndarray:
-    """``SAMPLES`` hash keys of each string ``data[start : start + size]``, from one random walk."""
-    # Walks move on every other step, so places beyond twice the size mostly hold padding.
-    steps = 2 * int(sizes.max()) - 8
-    turns, at = _turns(walk, steps), np.zeros(len(starts), np.int64)
-    path = np.empty((steps, len(starts)), np.uint8)
-    for step in range(steps):
-        path[step] = np.where(at < sizes, data[np.minimum(starts + at, len(data) - 1)], 0)
-        at += turns[step][path[step]]
-    shares = np.random.default_rng(walk).random((SAMPLES, PLACES))
-    keys, every = np.zeros((SAMPLES, len(starts)), np.uint64), np.arange(len(starts))
-    for place in range(PLACES):
-        steps_met = (shares[:, place, None] * (2 * sizes - 8)).astype(np.int64)
-        keys = keys << np.uint64(8) | path[steps_met, every]
-    return keys
 
-
-def edit_distance(a: bytes, b: bytes) -> int:
-    """Levenshtein distance, one bit per byte of ``a`` (Myers' column update)."""
-    if not a or not b:
-        return len(a) + len(b)
+def _prefix_distances(a: bytes, b: bytes, free_start: bool = False) -> list[int]:
+    """Edits from ``a`` to every prefix of ``b``, or to the closest end of it; one bit per byte of ``a`` (Myers' column update)."""
     full, top = (1 << len(a)) - 1, 1 << (len(a) - 1)
     positions: dict[int, int] = {}
     for k, byte in enumerate(a):
         positions[byte] = positions.get(byte, 0) | 1 << k
-    up, down, distance = full, 0, len(a)
+    up, down, distances, first_rise = full, 0, [len(a)], int(not free_start)
     for byte in b:
         match = positions.get(byte, 0)
         diagonal = (((match & up) + up) ^ up) | match | down
         rise, fall = down | ~(diagonal | up) & full, up & diagonal
-        distance += bool(rise & top) - bool(fall & top)
-        rise, fall = (rise << 1 | 1) & full, fall << 1 & full
+        distances.append(distances[-1] + bool(rise & top) - bool(fall & top))
+        rise, fall = (rise << 1 | first_rise) & full, fall << 1 & full
         up, down = fall | ~(diagonal | rise) & full, rise & diagonal
-    return distance
+    return distances
+
+
+def edit_distance(a: bytes, b: bytes) -> int:
+    """Levenshtein distance."""
+    return _prefix_distances(a, b)[-1] if a and b else len(a) + len(b)
+
+
+def closest_place(item: bytes, text: bytes, most: int) -> tuple[int, int, int] | None:
+    """Edit distance, start and end of the first part of ``text`` closest to ``item``, if within ``most`` edits."""
+    ends = _prefix_distances(item, text, free_start=True)
+    distance = min(ends)
+    if distance > most:
+        return None
+    # Of equally close parts the longest, so that edits at either end belong to it.
+    first = end = ends.index(distance)
+    while end < min(first + distance, len(text)) and ends[end + 1] == distance:
+        end += 1
+    sizes = _prefix_distances(item[::-1], text[max(end - len(item) - distance, 0) : end][::-1])
+    return distance, end - max(k for k, d in enumerate(sizes) if d == distance), end
 
 
 @dataclass
 class Items:
-    """Benchmark items prepared for scans: texts, seeds sorted by hash, and hash keys."""
+    """Benchmark items prepared for scans: texts, seeds sorted by hash, and one bit per gram an item has."""
 
     ids: list
     texts: list[bytes]
     seeds: np.ndarray
     seed_item: np.ndarray
     seed_offset: np.ndarray
-    keys: np.ndarray
+    grams: np.ndarray
 
     @classmethod
     def of(cls, ids: list, texts: list[str]) -> Items:
         lower = [_LOWER[np.frombuffer(t.encode(), np.uint8)] for t in texts]
-        seeds, owner, offsets, keys = [], [], [], np.zeros((len(texts), WALKS, SAMPLES), np.uint64)
+        seeds, owner, offsets, grams = [], [], [], np.zeros((len(texts), 1 << GRAM_BITS - 3), np.uint8)
         for k, data in enumerate(lower):
             block = TextBlock(0, 1, data, np.array([0]), np.array([len(data)]))
             starts = find_words(block, NOT_SPACE).starts
@@ -96,11 +96,11 @@ class Items:
             seeds.append(RollingHash(data).ranges(starts, starts + SEED_BYTES))
             owner.append(np.full(len(starts), k))
             offsets.append(starts)
-            for walk in range(WALKS):
-                keys[k, walk] = cgk_samples(data, np.array([0]), np.array([len(data)]), walk)[:, 0]
+            cells = gram_cells(data)
+            np.bitwise_or.at(grams[k], cells >> 3, (1 << (cells & 7)).astype(np.uint8))
         seeds, owner, offsets = map(np.concatenate, (seeds, owner, offsets))
         order = np.argsort(seeds, kind="stable")
-        return cls(ids, [d.tobytes() for d in lower], seeds[order], owner[order], offsets[order], keys)
+        return cls(ids, [d.tobytes() for d in lower], seeds[order], owner[order], offsets[order], grams)
 
 
 def find_passages(block: TextBlock, items: Items, max_share: float) -> list[tuple[int, int, int, int, int]]:
@@ -119,24 +119,43 @@ def find_passages(block: TextBlock, items: Items, max_share: float) -> list[tupl
         return []
     data, found = _LOWER[block.data], []
     row = np.searchsorted(block.starts, np.repeat(words[maybe], times), "right") - 1
-    item, row, start = np.unique(np.stack([item, row, np.maximum(start, block.starts[row])], axis=1), axis=0).T
+    row, item, start = np.unique(np.stack([row, item, start], axis=1), axis=0).T
     sizes = np.array([len(t) for t in items.texts])
-    inside = start + sizes[item] - (max_share * sizes[item]).astype(np.int64) <= block.ends[row]
-    item, row, start = item[inside], row[inside], start[inside]
-    for low in range(0, len(item), WINDOWS_AT_ONCE):
-        part = slice(low, low + WINDOWS_AT_ONCE)
-        near = np.zeros(len(item[part]), bool)
-        for walk in range(WALKS):
-            near |= (cgk_samples(data, start[part], sizes[item[part]], walk) == items.keys[item[part], walk].T).any(axis=0)
-        for k, r, s in zip(*(x[part][near].tolist() for x in (item, row, start)), strict=True):
-            text, first = items.texts[k], int(block.starts[r])
-            end = min(s + len(text), int(block.ends[r]))
-            distance = edit_distance(text, data[s:end].tobytes())
-            if distance <= int(max_share * len(text)):
-                found.append((r, k, s - first, end - first, distance))
+    most = (max_share * sizes).astype(np.int64)
+    low = np.maximum(start - most[item], block.starts[row])
+    high = np.minimum(start + sizes[item] + most[item], block.ends[row])
+    near = _share_grams(data, low, high, item, items.grams, (sizes - GRAM_BYTES + 1 - GRAM_BYTES * most)[item])
+    row, item, low, high = row[near], item[near], low[near], high[near]
+    # Places of the same item that overlap are searched as one.
+    apart = np.ones(len(row), bool)
+    apart[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (low[1:] > high[:-1])
+    firsts = np.flatnonzero(apart)
+    lasts = np.append(firsts[1:], len(row))[: len(firsts)] - 1
+    for r, k, begin, stop in zip(*(x.tolist() for x in (row[firsts], item[firsts], low[firsts], high[lasts])), strict=True):
+        place = closest_place(items.texts[k], data[begin:stop].tobytes(), int(most[k]))
+        if place:
+            shift = begin - int(block.starts[r])
+            found.append((r, k, place[1] + shift, place[2] + shift, place[0]))
     return found
 
 
+def _share_grams(data: np.ndarray, low: np.ndarray, high: np.ndarray, item: np.ndarray, grams: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Whether at least ``least`` grams of each range ``data[low:high]`` are grams of its item."""
+    cells, counts = gram_cells(data), np.maximum(high - low - GRAM_BYTES + 1, 0)
+    ends, near = np.cumsum(counts), least <= 0
+    first = 0
+    while first < len(low):
+        before = ends[first] - counts[first]
+        last = max(int(np.searchsorted(ends, before + GRAMS_AT_ONCE, "right")), first + 1)
+        part = slice(first, last)
+        owner = np.repeat(np.arange(last - first), counts[part])
+        cell = cells[np.arange(len(owner)) + np.repeat(low[part] - (ends[part] - counts[part] - before), counts[part])]
+        hits = grams[item[part][owner], cell >> 3] >> (cell & 7).astype(np.uint8) & 1
+        near[part] |= np.bincount(owner, hits, last - first) >= least[part]
+        first = last
+    return near
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_id_col: str = "item_id", item_text_col: str = "text", max_share: float = 0.1) -> DataFrame:
     """One row per text and item it holds: both ids, ``start``, ``end`` and ``distance`` of the closest place.

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from postpulse.llm.decontamination import benchmark_passages, edit_distance
+from postpulse.llm.decontamination import benchmark_passages, closest_place, edit_distance
 from postpulse.llm.license_rules import detect, scan_licenses
 from postpulse.llm.private_data import find_private_data
 from postpulse.llm.toxicity import fit_model, score_toxicity
@@ -70,6 +70,39 @@ def test_benchmark_passages_survive_edits(spark, make_docs):
     assert found <= wanted and len(found) >= 57 and {w for w in wanted if w[0] < 20} <= found
 
 
+def test_benchmark_passages_survive_words_put_in_and_left_out(spark, make_docs):
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abdeilnorst", k=rng.randint(3, 8))) for _ in range(500)]
+    items = [" ".join(rng.choices(words, k=rng.randint(16, 60))) for _ in range(40)]
+    texts = []
+    for k, item in enumerate(items):
+        edited, left = item.split(" "), len(item) // 10
+        while left >= 3:
+            at = rng.randrange(1, len(edited) - 1)
+            if k % 2:
+                edited.insert(at, "z" * min(left - 1, 6))
+                left -= len(edited[at]) + 1
+            elif len(edited[at]) < left:
+                left -= len(edited.pop(at)) + 1
+            elif left < 9:
+                break
+        texts.append(" ".join([*rng.choices(words, k=30), *edited, *rng.choices(words, k=30)]))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = benchmark_passages(make_docs(texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(40)}
+    assert all(edit_distance(items[r.item_id].encode(), texts[r.doc_id].encode()[r.start : r.end]) == r.distance for r in found)
+
+
+def test_closest_place_matches_all_substrings():
+    rng = random.Random(2)
+    for _ in range(200):
+        item, text = (bytes(rng.choices(b"abc", k=rng.randint(low, 12))) for low in (3, 0))
+        best = min(edit_distance(item, text[i:j]) for i in range(len(text) + 1) for j in range(i, len(text) + 1))
+        distance, start, end = closest_place(item, text, 12)
+        assert distance == best == edit_distance(item, text[start:end])
+        assert closest_place(item, text, best - 1) is None
+
+
 def test_edit_distance():
     pairs = [(b"kitten", b"sitting", 3), (b"", b"abc", 3), (b"same", b"same", 0), (b"abcdef" * 20, b"abcdef" * 19, 6)]
     assert [edit_distance(a, b) for a, b, _ in pairs] == [d for *_, d in pairs]
