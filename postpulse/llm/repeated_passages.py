@@ -9,6 +9,10 @@ Surroundings with the same anchor meet in one task.  Their suffixes are sorted;
 the common prefixes of neighbours form a tree of intervals, which a stack scan
 reads off.  An interval whose members are preceded by different bytes is a maximal
 repeat, with all its occurrences; others are part of a longer repeat further left.
+
+At the edge of a passage that many documents share, an anchor has other surroundings
+in nearly every document.  The windows of such crowded anchors are dealt out by their
+own hash, so equal ones still meet and no anchor has to fit into one task.
 """
 
 from __future__ import annotations
@@ -146,15 +150,16 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("id", "text").mapInArrow(find, schema)
 
 
-def _shared_anchors(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
-    """The anchors that occur in several documents.
+def _shared_anchors(texts: DataFrame, length: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Places of the anchors that occur in several documents, and the ``anchor`` of those with too many places for a task.
 
     Finding anchors is cheap next to storing them, so they are found once to
     tell the shared ones and once more to place those.
     """
     found = _anchors(texts, length)
-    several = found.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    return found.join(scratch.save(several.select("anchor")), "anchor")
+    several = found.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("places")).where("low < high")
+    several = scratch.save(several.select("anchor", "places"))
+    return found.join(several.select("anchor"), "anchor"), several.where(F.col("places") > CONTEXTS_PER_TASK).select("anchor")
 
 
 def _contexts(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
@@ -179,7 +184,26 @@ def _contexts(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
     return texts.join(places, "id").select("id", "text_hash", "text", "places").mapInArrow(cut, schema)
 
 
-def _repeats(contexts: DataFrame, length: int) -> DataFrame:
+def _crowded_repeats(distinct: DataFrame, length: int) -> DataFrame:
+    """The same spans as those of ``_repeats``, from windows that meet by their own hash."""
+    starts = F.when(F.octet_length("context") >= length, F.sequence(F.lit(0), F.octet_length("context") - length))
+    windows = distinct.select("anchor", "context_hash", "first", "context", F.explode(starts).alias("place")).select(
+        "anchor", "context_hash", "first", "place", F.xxhash64(F.substring("context", F.col("place") + 1, F.lit(length))).alias("window")
+    )
+    met = windows.groupBy("anchor", "window").agg(F.min("first").alias("least"), F.max("first").alias("most")).where("least < most")
+    # All windows of a context hold its anchor, so they overlap and make one span.
+    others = (
+        windows.join(met.drop("most"), ["anchor", "window"]).where("least < first").groupBy("anchor", "context_hash")
+        .agg(F.min("place").cast("long").alias("start"), (F.max("place") + length).cast("long").alias("end"))
+        .withColumn("after", F.lit(None).cast("long"))
+    )
+    whole = distinct.where((F.col("first") < F.col("last")) & (F.octet_length("context") >= length)).select(
+        "anchor", "context_hash", F.lit(0).cast("long").alias("start"), F.octet_length("context").cast("long").alias("end"), F.col("first").cast("long").alias("after")
+    )
+    return others.union(whole)
+
+
+def _repeats(contexts: DataFrame, crowded: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     """Spans of distinct contexts that repeat: in documents after ``after``, or in all where that is null."""
     distinct = contexts.groupBy("anchor", "context_hash").agg(
         F.min("id").alias("first"), F.max("id").alias("last"), F.first("context").alias("context")
@@ -200,10 +224,17 @@ def _repeats(contexts: DataFrame, length: int) -> DataFrame:
             "after": pa.array(np.append(first[owner], first[shared]), mask=np.append(np.ones(len(owner), bool), np.zeros(len(shared), bool))),
         }).filter(pc.greater_equal(np.append(end - start, whole), length))
 
-    return (
-        distinct.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks))).groupBy("task")
+    any_crowded = not crowded.isEmpty()
+    few = distinct.join(F.broadcast(crowded), "anchor", "left_anti") if any_crowded else distinct
+    found = (
+        few.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks))).groupBy("task")
         .applyInArrow(scan, "anchor long, context_hash long, start long, end long, after long")
     )
+    found = scratch.save(found)
+    if not any_crowded:
+        return found
+    # Written one after the other, so that the shuffle files of both never lie on disk together.
+    return found.union(scratch.save(_crowded_repeats(distinct.join(F.broadcast(crowded), "anchor", "left_semi"), length)))
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
@@ -220,11 +251,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     given = given.withColumn("text_hash", F.xxhash64("text"))
     texts = given.where(F.col("id").isNotNull())
     # With the anchor, the hash tells 128 bits of a context, so the occurrences can do without its bytes.
-    contexts = scratch.save(
-        _contexts(texts, _shared_anchors(texts, length, scratch), length).withColumn("context_hash", F.xxhash64("context"))
-    )
+    shared, crowded = _shared_anchors(texts, length, scratch)
+    contexts = scratch.save(_contexts(texts, shared, length).withColumn("context_hash", F.xxhash64("context")))
     spans = (
-        contexts.drop("context").join(scratch.save(_repeats(contexts, length)), ["anchor", "context_hash"]).where("after is null or after < id")
+        contexts.drop("context").join(_repeats(contexts, crowded, length, scratch), ["anchor", "context_hash"]).where("after is null or after < id")
         .select("id", "text_hash", F.struct((F.col("low") + F.col("start")).alias("start"), (F.col("low") + F.col("end")).alias("end")).alias("span"))
         .groupBy("id", "text_hash").agg(F.collect_list("span").alias("spans"))
     )

@@ -1,9 +1,12 @@
 """Operators on whole documents against brute-force versions."""
 
+import random
 import re
 
 import numpy as np
+import pytest
 
+from postpulse.llm import repeated_passages
 from postpulse.llm.line_dedup import drop_repeated_lines
 from postpulse.llm.ngram_join import block_links, similar_texts
 from postpulse.llm.repeated_passages import drop_repeated_passages
@@ -44,7 +47,9 @@ def test_block_links_connect_exactly_the_similar_sets():
     assert linked == {frozenset([k]) for k in range(4)}
 
 
-def test_repeated_passages_match_brute_force(make_docs, odd_texts):
+@pytest.mark.parametrize("contexts_per_task", [10_000, 4])
+def test_repeated_passages_match_brute_force(make_docs, odd_texts, monkeypatch, contexts_per_task):
+    monkeypatch.setattr(repeated_passages, "CONTEXTS_PER_TASK", contexts_per_task)
     found = {r.doc_id: r for r in drop_repeated_passages(make_docs(odd_texts)).collect()}
     seen = set()
     for k, text in enumerate(odd_texts):
@@ -59,6 +64,23 @@ def test_repeated_passages_match_brute_force(make_docs, odd_texts):
         assert sum(r.end - r.start for r in found[k].removed) == sum(gone)
 
 
+def test_no_task_holds_all_surroundings_of_a_shared_passage(make_docs, monkeypatch):
+    whole = repeated_passages.maximal_repeats
+
+    def at_most_forty(texts, length):
+        assert len(texts) <= 40
+        return whole(texts, length)
+
+    monkeypatch.setattr(repeated_passages, "CONTEXTS_PER_TASK", 10)
+    monkeypatch.setattr(repeated_passages, "maximal_repeats", at_most_forty)
+    passage = "the river rose over the bridge near the old town and nobody could cross it that night"
+    rng = random.Random(4)
+    texts = [f"{rng.randbytes(30).hex()}{passage}{rng.randbytes(30).hex()}" for _ in range(100)]
+    found = {r.doc_id: r.removed for r in drop_repeated_passages(make_docs(texts)).collect()}
+    assert found.pop(0) == []
+    assert all(len(spans) == 1 and spans[0].start <= 60 and spans[0].end >= 60 + len(passage) for spans in found.values())
+
+
 def test_repeated_lines_go_but_for_the_first(make_docs):
     line, other = "a line that is long enough to count", "something else that is long enough too"
     texts = [f"{line}\nshort", f"{other}\n{line}", line.replace("long", "lon") + "\nshort", None, "", line.replace("long", "wide"), f"{other}!\n{other}"]
