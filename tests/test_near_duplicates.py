@@ -1,6 +1,8 @@
 import datetime
 
-from postpulse.operators.near_duplicates import near_duplicate_groups
+from pyspark.sql import functions as F
+
+from postpulse.operators.near_duplicates import _links, near_duplicate_groups
 from postpulse.operators.reports import rolling_sentiment_7d
 
 
@@ -14,6 +16,23 @@ def test_a_repost_joins_its_original_and_unrelated_texts_stay_apart(spark):
     assert len({g[0] for g in groups.values()}) == 3
 
 
+def test_similar_texts_meet_behind_a_dissimilar_leader(spark):
+    # Six stories of three texts each, all in one bucket; texts of a story share three of four shingles.
+    hashed = spark.createDataFrame([(k, [k % 6 * 10, k % 6 * 10 + 1, k % 6 * 10 + 2, 1000 + k]) for k in range(18)], "text_id long, sh array<long>")
+    links = _links(hashed.select("text_id", F.lit(1).cast("long").alias("bucket")), hashed, 0.6).collect()
+    assert all(r.text_id % 6 == r.leader % 6 for r in links)
+    assert len({frozenset((r.text_id, r.leader)) for r in links}) >= 12
+    assert {r.text_id for r in links} | {r.leader for r in links} == set(range(18))
+
+
+def test_most_pairs_at_the_threshold_are_found(spark):
+    # Of 16 shingles each, a pair shares 12: a similarity of 0.6.
+    pairs = [[" ".join(f"w{k}x{j}" for j in range(14)) + f" {end}{k} {end}{k}b {end}{k}c {end}{k}d" for end in ("left", "right")] for k in range(200)]
+    rows = near_duplicate_groups(spark.createDataFrame([(t,) for pair in pairs for t in pair], "clean string")).collect()
+    groups = {r.clean: r.group_id for r in rows}
+    assert sum(groups[a] == groups[b] for a, b in pairs) >= 170
+
+
 def test_rolling_counts_cover_seven_days_and_absent_labels(spark):
     day = datetime.date
     rows = [(day(2025, 3, 1), "POSITIVE"), (day(2025, 3, 1), "POSITIVE"), (day(2025, 3, 7), "NEUTRAL"), (day(2025, 3, 8), "POSITIVE")]
