@@ -19,7 +19,7 @@ from postpulse.llm.packing import pack_texts
 from postpulse.llm.scratch import Scratch
 from postpulse.llm.toxicity import score_toxicity, train_toxicity
 
-#: Lines shorter than this are kept whether repeated or not, and do not make a document on their own.
+#: Lines shorter than this are kept whether repeated or not.
 LEAST_LINE_CHARS = 20
 
 
@@ -30,10 +30,18 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that came before; those left with short lines only are dropped."""
+    """Documents without lines that came before; those left without any line of their own are dropped.
+
+    A short line belongs to the document with the smallest id that has it.
+    """
     cleaned = drop_repeated_lines(docs, min_chars=LEAST_LINE_CHARS)
     own_lines = F.exists(F.split("text", "\n"), lambda line: F.char_length(line) >= LEAST_LINE_CHARS)
-    kept = cleaned.where((F.col("lines_removed") == 0) | own_lines)
+    whole = (F.col("lines_removed") == 0) | F.coalesce(own_lines, F.lit(False))
+    short_lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where(
+        (F.char_length("line") < LEAST_LINE_CHARS) & F.col("line").rlike(r"\S")
+    )
+    owners = short_lines.groupBy("line").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    kept = cleaned.where(whole).union(cleaned.where(~whole).join(owners, "doc_id", "left_semi").select(cleaned.columns))
     return kept.withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
