@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.decontamination import benchmark_passages
@@ -14,7 +14,9 @@ from postpulse.llm.line_dedup import drop_repeated_lines
 from postpulse.llm.ngram_join import similar_texts
 from postpulse.llm.packing import pack_texts
 from postpulse.llm.private_data import PATTERNS, find_private_data
+from postpulse.llm.quality import score_quality, train_quality
 from postpulse.llm.repeated_passages import drop_repeated_passages
+from postpulse.llm.token_alignment import align_tokens
 from postpulse.llm.toxicity import score_toxicity, train_toxicity
 from postpulse.llm.training_order import training_shards
 
@@ -42,6 +44,27 @@ def documents_in_training_order(spark: SparkSession, data_dir: str) -> DataFrame
     return training_shards(_table(spark, data_dir, "documents"), _vocabulary_path())
 
 
+def _held_out() -> Column:
+    """Whether a document belongs to the fifth whose labels no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned without the labels of a held-out fifth."""
+    docs, labels = _table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "labels")
+    scored = score_quality(docs, train_quality(docs, labels.where(~_held_out())))
+    return scored.select(
+        "doc_id", _held_out().alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers lie against each other in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return align_tokens(_table(spark, data_dir, "documents"), _vocabulary_path(), pieces)
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, learned without the labels of a held-out fifth."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
