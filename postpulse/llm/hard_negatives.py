@@ -27,7 +27,7 @@ from postpulse.llm.scratch import Scratch
 CANDIDATES_PER_BLOCK = 1 << 14
 ANCHORS_PER_BLOCK = 1 << 11
 #: Rows read from each list in the first turn; each further turn reads four times as deep.
-FIRST_DEPTH = 16
+FIRST_DEPTH = 64
 #: Larger components would give scores beyond 64-bit integers.
 MAX_COMPONENT = 1 << 27
 LEAST, MOST = -(1 << 63), (1 << 63) - 1
@@ -67,8 +67,10 @@ class CandidateBlock:
         # Sums below 2**24 and 2**53 are exact in these floating-point types.
         self.kind = np.float32 if bound < 1 << 24 else np.float64 if bound < 1 << 53 else np.int64
         self.vectors = vectors[order].astype(self.kind)
-        self.lists = np.argsort(self.vectors, axis=0, kind="stable").astype(np.int32)
-        self.sorted = np.take_along_axis(self.vectors, self.lists, axis=0)
+        # One row for each dimension, so that reading a list is reading memory in order.
+        columns = np.ascontiguousarray(self.vectors.T)
+        self.lists = np.argsort(columns, axis=1, kind="stable").astype(np.int32)
+        self.sorted = np.take_along_axis(columns, self.lists, axis=1)
 
     def search(self, anchor: np.ndarray, anchor_id: int, label: int, same_label: bool,
                windows: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -81,25 +83,27 @@ class CandidateBlock:
         n = len(self.ids)
         suits = (self.labels == label) == same_label
         suits[np.searchsorted(self.ids, anchor_id) : np.searchsorted(self.ids, anchor_id, "right")] = False
-        met = np.zeros(n, bool)
+        unmet = np.ones(n, bool)
         rows, scores = np.empty(0, np.int64), np.empty(0, np.int64)
-        depth = min(FIRST_DEPTH, n)
+        read, depth = 0, min(FIRST_DEPTH, n)
         while True:
             reached = np.zeros(n, bool)
-            reached[self.lists[n - depth :, up]] = True
-            reached[self.lists[:depth, down]] = True
-            if depth == n:
-                reached[:] = True
-            fresh = np.flatnonzero(reached & ~met & suits)
-            met |= reached
+            for dimension in up:
+                reached[self.lists[dimension, n - depth : n - read]] = True
+            for dimension in down:
+                reached[self.lists[dimension, read:depth]] = True
+            # Once the lists are read to the end, rows that only have factors of zero are left.
+            reached = unmet if depth == n else reached & unmet
+            unmet = unmet & ~reached
+            fresh = np.flatnonzero(reached & suits)
             rows = np.concatenate([rows, fresh])
             scores = np.concatenate([scores, (self.vectors[fresh] @ anchor).astype(np.int64)])
-            threshold = int(self.sorted[n - depth, up] @ anchor[up] + self.sorted[depth - 1, down] @ anchor[down])
+            threshold = int(self.sorted[up, n - depth] @ anchor[up] + self.sorted[down, depth - 1] @ anchor[down])
             found = [self._best(rows, scores, low, high, k) for low, high in windows.tolist()]
             needed = [low if len(best) < k else int(best[-1]) for (low, _), (_, best) in zip(windows.tolist(), found, strict=True)]
-            if depth == n or all(threshold < least for least in needed):
+            if not unmet.any() or all(threshold < least for least in needed):
                 return found
-            depth = min(4 * depth, n)
+            read, depth = depth, min(4 * depth, n)
 
     def _best(self, rows: np.ndarray, scores: np.ndarray, low: int, high: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         within = np.flatnonzero((scores >= low) & (scores <= high))
