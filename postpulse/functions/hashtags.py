@@ -1,12 +1,11 @@
 """Hashtag parsing and normalisation.
 
 The ``hashtags`` column holds a serialised list of tag records written as a
-Python literal, e.g. ``[{'text': 'Veyra', 'indices': [12, 18]}]``.  It is read
-as data with :func:`ast.literal_eval` (which never executes anything) inside
-an Arrow-batched pandas UDF: Python literal syntax, with its quoting and
-escape rules, has no exact built-in Spark parser.  The UDF is a small per-row
-helper; everything after it (folding, lower-casing, de-duplication, counting)
-is native Spark.
+Python literal, e.g. ``[{'text': 'Veyra', 'indices': [12, 18]}]``.  Values in the
+form that the export itself writes are read by native expressions.  The rest
+(escapes, other key orders, damaged values) is read as data with
+:func:`ast.literal_eval`, which never executes anything, in an Arrow-batched
+pandas UDF.  :func:`with_tag_texts` sends only those rows to Python.
 
 Normalisation folds each character found in a character-folding table to its
 ASCII spelling and then lower-cases the tag.  The folding table is a small
@@ -27,6 +26,14 @@ from pyspark.sql.functions import pandas_udf
 MAX_FOLDS = 100_000
 EMPTY_VALUES = ("None", "[]")
 
+#: The usual list form: quoted texts without escapes or braces, then a pair of places.
+QUOTED = r"""(?:'([^'\\{\x00-\x1f]*+)'|"([^"\\{\x00-\x1f]*+)")"""
+PLACE = r"(?:0|[1-9][0-9]{0,8})"
+RECORD = rf"\{{'text': {QUOTED}(?:, 'indices': \[{PLACE}, {PLACE}\])?+\}}"
+USUAL_LIST = rf"^\[{RECORD}(?:, {RECORD})*+\]\z"
+#: Longer values go to Python, since the pattern's depth grows with the number of tags.
+MAX_USUAL_CHARS = 10_000
+
 
 def parse_tag_texts(value: str | None) -> list[str] | None:
     """Tag texts of one serialised value; ``None`` when the value is damaged.
@@ -73,12 +80,42 @@ def _needs_parsing(hashtags: Column) -> Column:
     return hashtags.isNotNull() & ~hashtags.isin(*EMPTY_VALUES) & (F.trim(hashtags) != "")
 
 
+def _needs_python(hashtags: Column) -> Column:
+    """True for a value that is neither empty nor in the usual list form; never null."""
+    usual = (F.char_length(hashtags) <= MAX_USUAL_CHARS) & hashtags.rlike(USUAL_LIST)
+    return _needs_parsing(hashtags) & ~F.coalesce(usual, F.lit(False))
+
+
+def _usual_tags(hashtags: Column) -> Column:
+    """Tag texts of a value that is empty or in the usual list form."""
+    single, double = (F.regexp_extract_all(hashtags, F.lit(r"\{'text': " + QUOTED), F.lit(group)) for group in (1, 2))
+    texts = F.zip_with(single, double, lambda a, b: F.concat(a, b))
+    return F.when(_needs_parsing(hashtags), texts).otherwise(F.array().cast("array<string>"))
+
+
 def parsed_tags_or_null(hashtags: Column) -> Column:
     """Raw tag texts in list order; an empty array for empty values; null when damaged."""
-    trivial = F.when(_needs_parsing(hashtags), hashtags)
-    return F.when(_needs_parsing(hashtags), _parse_tags_udf(trivial)).otherwise(
-        F.array().cast("array<string>")
-    )
+    rest = _needs_python(hashtags)
+    return F.when(rest, _parse_tags_udf(F.when(rest, hashtags))).otherwise(_usual_tags(hashtags))
+
+
+def with_tag_texts(posts: DataFrame, out: str = "tags", hashtags_col: str = "hashtags") -> DataFrame:
+    """Add the raw tag texts of each row, null when damaged.
+
+    Rows in the usual form never leave the JVM; only the others reach Python.
+    Both parts read ``posts``, so its filters and projections should be cheap to
+    repeat or apply to one part only.
+    """
+    value = F.col(hashtags_col)
+    usual = posts.where(~_needs_python(value)).withColumn(out, _usual_tags(value))
+    rest = posts.where(_needs_python(value)).withColumn(out, _parse_tags_udf(value))
+    return usual.union(rest)
+
+
+def with_tag_sets(posts: DataFrame, folds: CharFolds, out: str = "tags", hashtags_col: str = "hashtags") -> DataFrame:
+    """Add each row's set of normalised tags, sorted by code point; damaged values give none."""
+    tagged = with_tag_texts(posts, out, hashtags_col)
+    return tagged.withColumn(out, F.coalesce(_tag_set(F.col(out), folds), F.array().cast("array<string>")))
 
 
 def parse_hashtags(hashtags: Column) -> Column:
@@ -132,5 +169,8 @@ def load_char_folds(folds: DataFrame, ch_col: str = "ch", ascii_col: str = "asci
 
 def extract_hashtags(hashtags: Column, folds: CharFolds) -> Column:
     """The set of normalised tags of each post, sorted by code point; never null."""
-    normalized = F.transform(parse_hashtags(hashtags), folds.normalize)
-    return F.array_sort(F.array_distinct(normalized))
+    return _tag_set(parse_hashtags(hashtags), folds)
+
+
+def _tag_set(texts: Column, folds: CharFolds) -> Column:
+    return F.array_sort(F.array_distinct(F.transform(texts, folds.normalize)))

@@ -69,7 +69,7 @@ def with_context_scores(df: DataFrame, clean_col: str, lexicon: EmbeddedLexicon,
     contrast_at = F.coalesce(
         F.array_min(F.filter(
             F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                        lambda i: F.when(kinds[F.lower(F.element_at(w, i))] == "contrast", i)),
+                        lambda i: F.when(kinds[F.lower(F.get(w, i - 1))] == "contrast", i)),
             lambda i: i.isNotNull())),
         F.lit(0),
     )
@@ -79,10 +79,10 @@ def with_context_scores(df: DataFrame, clean_col: str, lexicon: EmbeddedLexicon,
         w, mixed, contrast_at = scene["words"], scene["mixed"], scene["contrast_at"]
 
         def kind_at(i: Column) -> Column:
-            return F.when(i >= 1, kinds[F.lower(F.element_at(w, F.greatest(i, F.lit(1))))])
+            return F.when(i >= 1, kinds[F.lower(F.get(w, i - 1))])
 
         def valence(i: Column) -> Column:
-            word = F.element_at(w, i)
+            word = F.get(w, i - 1)
             base = F.coalesce(lexicon.units(F.lower(word)), F.lit(0)).cast("double") / VALENCE_SCALE
             sign = F.signum(base)
             caps = F.when(mixed & (word == F.upper(word)) & word.rlike("[A-Z]"), sign * rules.caps).otherwise(0.0)

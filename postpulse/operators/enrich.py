@@ -20,6 +20,7 @@ from postpulse.functions.sentiment import (
     sentiment_label,
 )
 from postpulse.functions.text import with_clean_text
+from postpulse.operators.stored_lexicon import StoredLexicon, with_joined_shares
 from postpulse.schema import ENRICHED_COLUMNS
 
 
@@ -45,11 +46,22 @@ def require_embedded(lexicon: DataFrame) -> EmbeddedLexicon:
     return embedded
 
 
-def with_scores(posts: DataFrame, lexicon: EmbeddedLexicon, text_col: str = "text",
+def load_lexicon(lexicon: DataFrame) -> EmbeddedLexicon | StoredLexicon:
+    """The lexicon embedded in the plan if its size allows, or else as a table to join with.
+
+    Both give the same scores.  Streams need the embedded form.
+    """
+    return embed_lexicon(lexicon) or StoredLexicon(lexicon)
+
+
+def with_scores(posts: DataFrame, lexicon: EmbeddedLexicon | StoredLexicon, text_col: str = "text",
                 clean_col: str = "clean") -> DataFrame:
     """Add ``clean`` text, base ``neg``/``neu``/``pos`` shares and ``sentiment``."""
     cleaned = with_clean_text(spread_for_text_work(posts), text_col, clean_col)
-    scored = cleaned.withColumn("_shares", base_shares(F.col(clean_col), lexicon))
+    if isinstance(lexicon, StoredLexicon):
+        scored = with_joined_shares(cleaned, lexicon, clean_col, "_shares")
+    else:
+        scored = cleaned.withColumn("_shares", base_shares(F.col(clean_col), lexicon))
     shares = [F.col("_shares")[name] for name in ("neg", "neu", "pos")]
     return scored.select(
         "*", *[share.alias(name) for share, name in zip(shares, ("neg", "neu", "pos"), strict=True)],
@@ -57,7 +69,7 @@ def with_scores(posts: DataFrame, lexicon: EmbeddedLexicon, text_col: str = "tex
     ).drop("_shares")
 
 
-def enrich_posts(raw: DataFrame, lexicon: EmbeddedLexicon) -> DataFrame:
+def enrich_posts(raw: DataFrame, lexicon: EmbeddedLexicon | StoredLexicon) -> DataFrame:
     """Raw posts to enriched posts; only rows with a creation time are kept."""
     dated = raw.where(F.col("tweetcreatedts").isNotNull())
     scored = with_scores(dated, lexicon)

@@ -5,18 +5,18 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from postpulse.functions.hashtags import CharFolds, extract_hashtags, load_char_folds
+from postpulse.functions.hashtags import CharFolds, load_char_folds, with_tag_sets
 from postpulse.functions.sentiment import EmbeddedLexicon
-from postpulse.operators.enrich import enrich_posts, require_embedded, with_scores
+from postpulse.operators.enrich import enrich_posts, load_lexicon, with_scores
 from postpulse.operators.extracts import latest_extracts
 from postpulse.operators.hashtag_reports import english
+from postpulse.operators.stored_lexicon import StoredLexicon
 from postpulse.sources import tables
 
 
 class PostsContext:
-    """Lazily built inputs: raw posts, the embedded lexicon, folds and enriched posts."""
+    """Lazily built inputs: raw posts, the lexicon, folds and enriched posts."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -27,8 +27,8 @@ class PostsContext:
         return tables.tweets(self.spark, self.data_dir)
 
     @cached_property
-    def lexicon(self) -> EmbeddedLexicon:
-        return require_embedded(tables.lexicon(self.spark, self.data_dir))
+    def lexicon(self) -> EmbeddedLexicon | StoredLexicon:
+        return load_lexicon(tables.lexicon(self.spark, self.data_dir))
 
     @cached_property
     def folds(self) -> CharFolds:
@@ -52,6 +52,4 @@ class PostsContext:
 
     def tagged_english(self) -> DataFrame:
         """English enriched posts with their normalised tag set in ``tags``."""
-        return english(self.enriched).select(
-            "date", "sentiment", extract_hashtags(F.col("hashtags"), self.folds).alias("tags")
-        )
+        return with_tag_sets(english(self.enriched).select("date", "sentiment", "hashtags"), self.folds).drop("hashtags")

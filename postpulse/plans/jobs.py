@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.hashtags import CharFolds, extract_hashtags
+from postpulse.functions.hashtags import CharFolds, with_tag_sets
 from postpulse.functions.sentiment import EmbeddedLexicon
 from postpulse.operators.enrich import enrich_posts
 from postpulse.operators.hashtag_reports import english, top_hashtags
@@ -84,7 +84,7 @@ def build_reports(spark: SparkSession, dataset: str, source_table: str, folds: C
         return daily.groupBy(column).agg(F.sum("count").cast("bigint").alias("count"))
 
     daily = replace("daily_sentiment_counts", daily_sentiment_counts(posts))
-    tagged = english(posts).select("date", "sentiment", extract_hashtags(F.col("hashtags"), folds).alias("tags"))
+    tagged = with_tag_sets(english(posts).select("date", "sentiment", "hashtags"), folds)
     return {
         "daily_sentiment_counts": daily,
         "sentiment_counts": replace("sentiment_counts", totals("sentiment")),

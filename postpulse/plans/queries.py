@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import text as T
 from postpulse.functions.dates import post_date
-from postpulse.functions.hashtags import extract_hashtags, is_malformed, parse_hashtags
+from postpulse.functions.hashtags import with_tag_sets, with_tag_texts
 from postpulse.functions.sentiment import tokens
 from postpulse.operators import annotations as A
 from postpulse.operators import extracts as X
@@ -24,7 +24,7 @@ from postpulse.operators import hashtag_reports as H
 from postpulse.operators import reports as R
 from postpulse.operators import sketches as S
 from postpulse.operators.ranking import top_k_per_group
-from postpulse.operators.enrich import spread_for_text_work
+from postpulse.operators.enrich import require_embedded, spread_for_text_work
 from postpulse.plans.context import PostsContext
 from postpulse.session import checkpoint_dir, new_run_dir
 from postpulse.sources import tables
@@ -197,15 +197,12 @@ def daily_sentiment_counts_dedup(spark: SparkSession, data_dir: str) -> DataFram
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language: token occurrences in clean text and how many the lexicon scores."""
     ctx = PostsContext(spark, data_dir)
-    lex = ctx.lexicon
-    toks = tokens(F.col("text"))
-    per_row = ctx.enriched.select(
-        "language",
-        F.size(toks).alias("_tokens"),
-        F.size(F.filter(toks, lambda t: F.coalesce(lex.units(t), F.lit(0)) != 0)).alias("_scored"),
-    )
-    agg = per_row.groupBy("language").agg(
-        F.sum("_tokens").cast("bigint").alias("tokens"), F.sum("_scored").cast("bigint").alias("scored")
+    scoring = tables.lexicon(spark, data_dir).where("valence != 0").select("token", F.lit(True).alias("scores"))
+    # A post without tokens still counts for its language; its null token is no token.
+    found = ctx.enriched.select("language", F.explode_outer(tokens(F.col("text"))).alias("token"))
+    counted = found.groupBy("language", "token").agg(F.count("token").alias("n")).join(scoring, "token", "left")
+    agg = counted.groupBy("language").agg(
+        F.sum("n").alias("tokens"), F.sum(F.when(F.col("scores"), F.col("n")).otherwise(0)).alias("scored")
     )
     return agg.withColumn("share", F.when(F.col("tokens") > 0, F.col("scored") / F.col("tokens").cast("double")))
 
@@ -213,10 +210,9 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words_by_sentiment(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Per label, the ``k`` lexicon words found in the most posts."""
     ctx = PostsContext(spark, data_dir)
-    lex = ctx.lexicon
-    words = F.array_distinct(F.filter(tokens(F.col("text")), lambda t: F.coalesce(lex.units(t), F.lit(0)) != 0))
-    exploded = ctx.enriched.select("sentiment", F.explode(words).alias("token"))
-    counts = exploded.groupBy("sentiment", "token").agg(F.count(F.lit(1)).alias("posts"))
+    scoring = tables.lexicon(spark, data_dir).where("valence != 0").select("token")
+    exploded = ctx.enriched.select("sentiment", F.explode(F.array_distinct(tokens(F.col("text")))).alias("token"))
+    counts = exploded.groupBy("sentiment", "token").agg(F.count(F.lit(1)).alias("posts")).join(scoring, "token", "left_semi")
     ranked = top_k_per_group(counts, ["sentiment"], [F.desc("posts"), F.asc("token")], k)
     return ranked.select("sentiment", "rank", "token", "posts")
 
@@ -277,27 +273,27 @@ def approx_retweet_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_hashtags_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw tag texts of every post, read as data."""
-    raw = tables.tweets(spark, data_dir)
-    return raw.select(*KEYS, parse_hashtags(F.col("hashtags")).alias("tags"))
+    parsed = with_tag_texts(tables.tweets(spark, data_dir).select(*KEYS, "hashtags"))
+    return parsed.select(*KEYS, F.coalesce("tags", F.array().cast("array<string>")).alias("tags"))
 
 
 def normalize_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct raw tag and its normalised form."""
     ctx = PostsContext(spark, data_dir)
-    raw_tags = ctx.raw.select(F.explode(parse_hashtags(F.col("hashtags"))).alias("raw")).distinct()
+    raw_tags = with_tag_texts(ctx.raw.select("hashtags")).select(F.explode("tags").alias("raw")).distinct()
     return raw_tags.select("raw", ctx.folds.normalize(F.col("raw")).alias("tag"))
 
 
 def extract_hashtags_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised tag set of every post."""
     ctx = PostsContext(spark, data_dir)
-    return ctx.raw.select(*KEYS, extract_hashtags(F.col("hashtags"), ctx.folds).alias("tags"))
+    return with_tag_sets(ctx.raw.select(*KEYS, "hashtags"), ctx.folds).select(*KEYS, "tags")
 
 
 def malformed_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts with a damaged tag list, written to a quarantine table."""
-    raw = tables.tweets(spark, data_dir)
-    bad = raw.where(is_malformed(F.col("hashtags"))).select(*KEYS, "hashtags")
+    parsed = with_tag_texts(tables.tweets(spark, data_dir).select(*KEYS, "hashtags"))
+    bad = parsed.where(F.col("tags").isNull()).drop("tags")
     return _save(spark, bad, "malformed_hashtags")
 
 
@@ -431,7 +427,7 @@ def score_sentiment_context(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = PostsContext(spark, data_dir)
     kinds = load_modifiers(tables.sentiment_modifiers(spark, data_dir))
     cleaned = T.with_clean_text(spread_for_text_work(ctx.raw.select(*KEYS, "text")))
-    scored = with_context_scores(cleaned, "clean", ctx.lexicon, kinds)
+    scored = with_context_scores(cleaned, "clean", require_embedded(tables.lexicon(spark, data_dir)), kinds)
     return scored.select(*KEYS, "neg", "neu", "pos", "sentiment")
 
 

@@ -5,11 +5,13 @@ import ast
 from pyspark.sql import functions as F
 
 from postpulse.functions.hashtags import (
+    _needs_python,
     extract_hashtags,
     is_malformed,
     load_char_folds,
     parse_hashtags,
     parse_tag_texts,
+    with_tag_texts,
 )
 from postpulse.plans import queries as q
 
@@ -45,6 +47,21 @@ def test_parse_cases(spark):
         assert got[i].raw == raw and got[i].tags == tags and got[i].bad == bad, CASES[i]
 
 
+def test_usual_and_other_values_split_apart(spark, small_dir):
+    """Every value gives the tags of the literal parser, and nearly all are read without it."""
+    made_up = [
+        "[{'text': 'a', 'indices': [0, 1]}, {'text': \"it's\", 'indices': [3, 8]}]", "[{'text': '', 'indices': [0, 1]}]",
+        "[{'text': 'a', 'indices': [01, 1]}]", "[{'text': 'a\\'b'}]", "[{'text': '{x'}]", "[{'text': 'a'}] ", "[{'text': 'a'},{'text': 'b'}]",
+        "[{'text': 'a'}]\n", "[{'text': 'a\nb'}]", "[" + ", ".join(["{'text': 'tag', 'indices': [1, 2]}"] * 3000) + "]",
+    ]
+    given = spark.read.parquet(f"{small_dir}/tweets.parquet").select("hashtags")
+    values = given.union(spark.createDataFrame([(v,) for v in [*made_up, *(c[0] for c in CASES)]], "hashtags string"))
+    rows = with_tag_texts(values).collect()
+    assert len(rows) == values.count() and all(r.tags == parse_tag_texts(r.hashtags) for r in rows)
+    tagged = given.where("length(hashtags) > 4")
+    assert tagged.where(_needs_python(F.col("hashtags"))).count() < 0.03 * tagged.count()
+
+
 def test_fold_multi_and_empty(spark):
     folds = load_char_folds(spark.createDataFrame([("æ", "ae"), ("ʼ", ""), ("É", "E")], "ch string, ascii string"))
     out = spark.range(1).select(folds.normalize(F.lit("ÆæʼÉx")).alias("t")).first().t

@@ -8,6 +8,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from postpulse.functions.sentiment import embed_lexicon, sentiment_label, with_sentiment_label
+from postpulse.operators.context_scoring import load_modifiers, with_context_scores
+from postpulse.operators.enrich import require_embedded, with_scores
+from postpulse.operators.stored_lexicon import StoredLexicon
 from postpulse.plans import queries as q
 from tests.test_text import py_clean
 
@@ -86,3 +89,28 @@ def test_label_posts_matches_python(spark, small_dir):
         want.append((clean, n, u, p, py_label(n, u, p)))
     got = [(r.clean, r.neg, r.neu, r.pos, r.sentiment) for r in q.label_posts(spark, small_dir).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_joined_lexicon_scores_like_the_embedded_one(spark, small_dir):
+    lexicon = spark.read.parquet(f"{small_dir}/lexicon.parquet")
+    posts = spark.read.parquet(f"{small_dir}/tweets.parquet").select("tweetid", "extractedts", "text")
+    posts = posts.union(posts.limit(0)).union(spark.createDataFrame([(1, None, "!"), (2, None, ""), (3, None, None)], posts.schema))
+    embedded = with_scores(posts, require_embedded(lexicon))
+    for frequent in (0, 50, 20_000):
+        joined = with_scores(posts, StoredLexicon(lexicon, frequent)).select(embedded.columns)
+        assert joined.exceptAll(embedded).count() == 0 and joined.count() == embedded.count()
+
+
+def test_context_scores_of_simple_texts(spark):
+    lexicon = spark.createDataFrame([("good", Decimal("2.0")), ("bad", Decimal("-2.0"))], "token string, valence decimal(9,4)")
+    kinds = spark.createDataFrame([("not", "negator"), ("very", "booster"), ("but", "contrast")], "token string, kind string")
+    texts = ["", "!", "good", "not good", "very good", "bad but good", "plain words"]
+    df = spark.createDataFrame([(t,) for t in texts], "clean string")
+    rows = {r.clean: r for r in with_context_scores(df, "clean", require_embedded(lexicon), load_modifiers(kinds)).collect()}
+    assert [rows[t].sentiment for t in ("", "!", "good", "bad but good")] == ["NEUTRAL", "NEUTRAL", "POSITIVE", "POSITIVE"]
+    assert (rows["!"].neg, rows["!"].neu, rows["!"].pos) == (0, 0, 0)
+    # Valence 2 gives 3 of 3; negated -1.48 gives 2.48 of 3.48; raised to 2.293 gives 3.293 of 4.293.
+    assert (rows["good"].pos, rows["not good"].neg, rows["very good"].pos) == (1.0, 0.713, 0.767)
+    # Halved before the contrast word and raised by half after it: 2 and 4, and one neutral word.
+    assert (rows["bad but good"].neg, rows["bad but good"].pos) == (0.286, 0.571)
+    assert rows["plain words"].neu == 1.0
