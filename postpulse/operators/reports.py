@@ -210,3 +210,23 @@ def repeated_texts(cleaned: DataFrame, min_authors: int = 3) -> DataFrame:
         )
         .where(F.col("authors") >= min_authors)
     )
+
+
+def daily_keywords(posts: DataFrame, k: int = 10) -> DataFrame:
+    """Per date, the ``k`` words that its posts hold most beyond what all dates together lead to expect.
+
+    ``posts`` has ``date`` and ``words``, the post's distinct words.  Posts without
+    words are counted too: a null word stands for each post in the same aggregate.
+    """
+    every = posts.select("date", F.explode(F.concat(F.array(F.lit(None).cast("string")), "words")).alias("word"))
+    daily = every.groupBy("date", "word").agg(F.count(F.lit(1)).alias("posts"))
+    rows = daily.where("word is null").select("date", F.col("posts").alias("date_rows"))
+    total = rows.agg(F.sum("date_rows").alias("rows"))
+    words = daily.where("word is not null")
+    everywhere = words.groupBy("word").agg(F.sum("posts").alias("word_rows"))
+    expected = F.col("word_rows") * (F.col("date_rows") / F.col("rows"))
+    # One row a date, and one row in all.
+    joined = words.join(everywhere, "word").join(F.broadcast(rows), "date").join(F.broadcast(total)).withColumn("expected", expected)
+    scored = joined.where(F.col("posts") > F.col("expected")).withColumn("score", F.col("posts") * F.log(F.col("posts") / F.col("expected")))
+    ranked = top_k_per_group(scored, ["date"], [F.desc("score"), F.asc("word")], k)
+    return ranked.select("date", "rank", "word", "posts", "expected", "score")

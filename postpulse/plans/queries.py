@@ -269,6 +269,35 @@ def approx_retweet_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.approx_retweet_quantiles(tables.tweets(spark, data_dir))
 
 
+def account_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pace, hours and repetition of each account, each post counted once."""
+    from postpulse.operators.behaviour import account_behaviour as behaviour
+
+    latest = PostsContext(spark, data_dir).latest.select("userid", "tweetcreatedts", "text")
+    return behaviour(T.with_clean_text(latest))
+
+
+def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of each account in the repost network."""
+    from postpulse.operators import reposts
+
+    return reposts.account_influence(reposts.repost_links(PostsContext(spark, data_dir).latest))
+
+
+def repost_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far, how deep and how long each original post was reposted."""
+    from postpulse.operators import reposts
+
+    return reposts.repost_cascades(PostsContext(spark, data_dir).latest)
+
+
+def daily_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that most set each date's English posts apart."""
+    raw = tables.tweets(spark, data_dir).where(F.col("tweetcreatedts").isNotNull() & (F.col("language") == "en"))
+    cleaned = T.with_clean_text(spread_for_text_work(raw.select("text", post_date(F.col("tweetcreatedts")).alias("date"))))
+    return R.daily_keywords(cleaned.select("date", F.array_distinct(tokens(F.col("clean"))).alias("words")))
+
+
 # Hashtags ------------------------------------------------------------------
 
 def parse_hashtags_query(spark: SparkSession, data_dir: str) -> DataFrame:
