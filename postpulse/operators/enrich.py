@@ -57,7 +57,11 @@ def load_lexicon(lexicon: DataFrame) -> EmbeddedLexicon | StoredLexicon:
 def with_scores(posts: DataFrame, lexicon: EmbeddedLexicon | StoredLexicon, text_col: str = "text",
                 clean_col: str = "clean") -> DataFrame:
     """Add ``clean`` text, base ``neg``/``neu``/``pos`` shares and ``sentiment``."""
-    cleaned = with_clean_text(spread_for_text_work(posts), text_col, clean_col)
+    return with_labels(with_clean_text(spread_for_text_work(posts), text_col, clean_col), lexicon, clean_col)
+
+
+def with_labels(cleaned: DataFrame, lexicon: EmbeddedLexicon | StoredLexicon, clean_col: str = "clean") -> DataFrame:
+    """Add base ``neg``/``neu``/``pos`` shares and ``sentiment`` of text that is already clean."""
     if isinstance(lexicon, StoredLexicon):
         scored = with_joined_shares(cleaned, lexicon, clean_col, "_shares")
     else:
@@ -69,8 +73,8 @@ def with_scores(posts: DataFrame, lexicon: EmbeddedLexicon | StoredLexicon, text
     ).drop("_shares")
 
 
-def enrich_posts(raw: DataFrame, lexicon: EmbeddedLexicon | StoredLexicon) -> DataFrame:
-    """Raw posts to enriched posts; only rows with a creation time are kept."""
+def enrich_posts(raw: DataFrame, lexicon: EmbeddedLexicon | StoredLexicon, *keep: str) -> DataFrame:
+    """Raw posts to enriched posts, with further columns to ``keep``; only rows with a creation time are kept."""
     dated = raw.where(F.col("tweetcreatedts").isNotNull())
     scored = with_scores(dated, lexicon)
     return scored.select(
@@ -79,5 +83,6 @@ def enrich_posts(raw: DataFrame, lexicon: EmbeddedLexicon | StoredLexicon) -> Da
             else post_date(F.col("tweetcreatedts")).alias("date") if c == "date"
             else F.col(c)
             for c in ENRICHED_COLUMNS
-        ]
+        ],
+        *keep,
     )

@@ -21,9 +21,11 @@ DAY_MICROS = 24 * 3_600 * 1_000_000
 BUCKET_MICROS = 60 * 1_000_000
 
 
-def late_rows(raw: DataFrame, lateness_micros: int = DAY_MICROS) -> DataFrame:
+def late_rows(raw: DataFrame, lateness_micros: int = DAY_MICROS, seen: DataFrame | None = None) -> DataFrame:
+    """The late rows of ``raw`` with their watermark; rows of ``seen`` count for the watermark only."""
     rows = raw.where(F.col("tweetcreatedts").isNotNull() & F.col("extractedts").isNotNull())
-    per_instant = rows.groupBy("extractedts").agg(F.max("tweetcreatedts").alias("_m")).withColumn(
+    times = rows.select("tweetcreatedts", "extractedts")
+    per_instant = (times if seen is None else times.union(seen.select(times.columns))).groupBy("extractedts").agg(F.max("tweetcreatedts").alias("_m")).withColumn(
         "_bucket", F.floor(F.unix_micros("extractedts") / F.lit(BUCKET_MICROS))
     )
     per_bucket = per_instant.groupBy("_bucket").agg(F.max("_m").alias("_bm"))

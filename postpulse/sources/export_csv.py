@@ -58,8 +58,8 @@ def parse_integer(field: Column, spark_type: str) -> Column:
     return F.when(field.rlike(INTEGER_FORMAT), field.try_cast(spark_type))
 
 
-def type_fields(strings: DataFrame) -> DataFrame:
-    """Turn eighteen string fields into the typed raw schema."""
+def type_fields(strings: DataFrame, *keep: str) -> DataFrame:
+    """Turn eighteen string fields into the typed raw schema, with further columns to ``keep``."""
     cols = []
     for f in RAW_POSTS.fields:
         raw = _present(F.col(f.name))
@@ -71,7 +71,7 @@ def type_fields(strings: DataFrame) -> DataFrame:
             cols.append(parse_integer(raw, "bigint").alias(f.name))
         else:
             cols.append(raw.alias(f.name))
-    return strings.select(*cols)
+    return strings.select(*cols, *keep)
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -49,16 +49,21 @@ def replace_table_partitioned(spark: SparkSession, df: DataFrame, name: str, loc
 
 
 def replace_date_partitions(spark: SparkSession, df: DataFrame, name: str) -> None:
-    """Overwrite only the date partitions present in ``df``; other dates are not touched.
+    """Overwrite only the date partitions present in ``df``; other dates are not touched."""
+    replace_partitions(spark, df, name, "date")
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, name: str, column: str) -> None:
+    """Overwrite only the partitions by ``column`` that are present in ``df``.
 
     Writing the same rows again leaves the table unchanged.
     """
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
     (
-        _spread_by_date(df)
+        df.hint("rebalance", F.col(column))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
+        .partitionBy(column)
         .parquet(location)
     )
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")

@@ -38,7 +38,8 @@ def read_raw_stream(spark: SparkSession, source: str, files_per_batch: int | Non
     return reader.parquet(source)
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
+    """Process everything that has arrived and return; an error of the stream is raised."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -49,7 +50,7 @@ def ingest_stream(spark: SparkSession, source: str, output: str, checkpoint: str
                   lexicon: EmbeddedLexicon, files_per_batch: int | None = None) -> DataFrame:
     """Enrich every arriving raw post and append it to the enriched dataset at ``output``."""
     enriched = enrich_posts(read_raw_stream(spark, source, files_per_batch), lexicon)
-    _run(enriched.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
+    run_available(enriched.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
     return spark.read.parquet(output)
 
 
@@ -65,7 +66,7 @@ def daily_sentiment_stream(spark: SparkSession, source: str, table: str, checkpo
     """Keep posts per (date, label) up to date in the counts table at ``table``."""
     enriched = enrich_posts(read_raw_stream(spark, source, files_per_batch), lexicon)
     counts = enriched.groupBy("date", "sentiment").agg(F.count(F.lit(1)).alias("count"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table)), checkpoint)
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table)), checkpoint)
     return spark.read.parquet(table)
 
 
@@ -78,7 +79,7 @@ def hourly_hashtag_stream(spark: SparkSession, source: str, table: str, checkpoi
         F.explode(extract_hashtags(F.col("hashtags"), folds)).alias("hashtags"),
     )
     counts = tagged.groupBy("hour", "hashtags").agg(F.count(F.lit(1)).alias("count"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table)), checkpoint)
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table)), checkpoint)
     return spark.read.parquet(table)
 
 
@@ -87,5 +88,5 @@ def latest_extracts_stream(spark: SparkSession, source: str, table: str, checkpo
     """Merge every arriving batch of extracts into the current-posts table at ``table``."""
     current = CurrentTable(spark, table)
     merges = read_raw_stream(spark, source, files_per_batch).writeStream.foreachBatch(lambda batch, _: current.merge(batch))
-    _run(merges, checkpoint)
+    run_available(merges, checkpoint)
     return current.read()
