@@ -9,12 +9,14 @@ of the information content of ``e``, is
     1 - log(documents with t / documents with t near e) / log(documents / documents with e)
 
 At 1 the term implies the value; at 0 it tells nothing.  Terms above a threshold
-are removed together with the value, which is generalised to its kind.  All steps
-are DataFrame operations.
+are removed wherever they stand, in every text, and values are generalised to their
+kind.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,22 @@ def spans(text: Column, pattern: str) -> Column:
     return F.aggregate(pairs, first, add, lambda state: state["found"])
 
 
+def replaced(text: Column, cuts: Column) -> Column:
+    """The text with each cut (``start``, ``end``, ``put``) replaced; without ``put``, blanked out at its full length.
+
+    Cuts are in order, and what two share is cut once.
+    """
+    def cut(state: Column, c: Column) -> Column:
+        start = F.greatest(c["start"], state["at"])
+        gap = F.substring(text, (state["at"] + 1).cast("int"), (start - state["at"]).cast("int"))
+        put = F.coalesce(c["put"], F.repeat(F.lit(" "), (c["end"] - start).cast("int")))
+        return F.when(c["end"] <= state["at"], state).otherwise(F.struct(c["end"].alias("at"), F.concat(state["out"], gap, put).alias("out")))
+
+    first = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+    rest = F.aggregate(cuts, first, cut, lambda s: F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"), F.char_length(text))))
+    return F.when(F.size(cuts) == 0, text).otherwise(rest)
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -79,28 +97,41 @@ def typed_spans(text: Column) -> Column:
     return F.concat(*[_typed(text, kind) for kind in PATTERNS])
 
 
-def _terms_near(found: DataFrame) -> DataFrame:
-    """Words around each protected value: ``row``, ``value``, ``term``, ``start`` and ``end``."""
-    each = found.select("row", "text", F.col("found").alias("all"), F.explode("found").alias("m"))
+def _cuts(matches: Column, put: Callable[[Column], Column]) -> Column:
+    return F.transform(matches, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), put(m).alias("put")))
+
+
+def _near_values(typed: DataFrame) -> DataFrame:
+    """``row``, ``value`` and ``term``: the words around each protected value."""
+    each = typed.where(F.size("found") > 0).select("row", "rest", F.explode("found").alias("m"))
     low = F.greatest(F.col("m.start") - CONTEXT_CHARS, F.lit(0))
-    words = spans(F.substring("text", (low + 1).cast("int"), (F.col("m.end") - low + CONTEXT_CHARS).cast("int")), WORD)
-    near = each.select("row", "all", "m.value", low.alias("low"), F.explode(words).alias("w")).select(
-        "row", "all", "value", F.lower("w.value").alias("term"), (F.col("low") + F.col("w.start")).alias("start"), (F.col("low") + F.col("w.end")).alias("end")
-    )
-    inside = F.exists("all", lambda m: (m["start"] < F.col("end")) & (F.col("start") < m["end"]))
-    return near.where(~inside).drop("all")
+    around = F.substring("rest", (low + 1).cast("int"), (F.col("m.end") - low + CONTEXT_CHARS).cast("int"))
+    return each.select("row", "m.value", F.explode(F.array_distinct(_words(around))).alias("term")).distinct()
+
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
-def disclosing_terms(texts: DataFrame, near: DataFrame, threshold: float, support: int, scratch: Scratch) -> DataFrame:
-    """``value`` and ``term`` where the term gives the value away, from counts over all texts."""
-    together = near.groupBy("value", "term").agg(F.countDistinct("row").alias("both")).where(F.col("both") >= support)
+
+def disclosing_terms(typed: DataFrame, near: DataFrame, threshold: float, support: int, scratch: Scratch) -> DataFrame:
+    """``row`` and ``term`` of every text with a term that gives some value away, from counts over all texts."""
+    total = typed.agg(F.count(F.lit(1)).alias("total"))
+    together = near.groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= support)
     with_value = near.groupBy("value").agg(F.countDistinct("row").alias("with_value"))
-    candidates = scratch.save(together.join(with_value, "value"))
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    with_term = words.join(candidates.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    total = texts.agg(F.count(F.lit(1)).alias("total"))
-    share = 1 - F.log(F.col("with_term") / F.col("both")) / F.log((F.col("total") + 1) / F.col("with_value"))
-    return candidates.join(with_term, "term").join(F.broadcast(total)).where(share >= threshold).select("value", "term")
+    near_any = near.groupBy("term").agg(F.countDistinct("row").alias("near_any"))
+
+    def disclosure(with_term: str) -> Column:
+        return 1 - F.log(F.col(with_term) / F.col("both")) / F.log((F.col("total") + 1) / F.col("with_value"))
+
+    # At least as many texts have the term as have it near a value, so most words drop out here already.
+    candidates = scratch.save(
+        together.join(with_value, "value").join(near_any, "term").join(F.broadcast(total)).where(disclosure("near_any") >= threshold)
+    )
+    words = typed.select("row", F.explode(F.array_distinct(_words(F.col("rest")))).alias("term"))
+    held = scratch.save(words.join(candidates.select("term").distinct(), "term", "left_semi"))
+    with_term = held.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    telling = candidates.join(with_term, "term").where(disclosure("with_term") >= threshold).select("term").distinct()
+    return held.join(telling, "term")
 
 
 def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
@@ -108,39 +139,23 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Per row: id column, ``typed`` spans, ``terms`` spans and the ``sanitised`` text.
 
     ``typed`` holds structs of ``kind``, ``start``, ``end`` (characters, end exclusive) and
-    ``value``.  ``terms`` holds the words near a value that disclose it: seen near it in
-    at least ``support`` rows, with a disclosure of at least ``threshold``.  In the
-    sanitised text, values are replaced by their kind in angle brackets and such
-    terms are removed.  Null texts count as empty; repeated rows count one by one;
-    other columns are ignored.
+    ``value``.  ``terms`` holds the places of words that disclose a value of this or
+    another text: seen near it in at least ``support`` rows, with a disclosure of at
+    least ``threshold``.  In the sanitised text, values are replaced by their kind in
+    angle brackets and such terms are removed.  Null texts count as empty; repeated
+    rows count one by one; other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     typed = scratch.save(texts.withColumn("found", typed_spans(F.col("text"))).withColumn("row", F.monotonically_increasing_id()))
-    near = scratch.save(_terms_near(typed.where(F.size("found") > 0)))
-    telling = disclosing_terms(typed, near, threshold, support, scratch)
-    terms = (
-        near.join(telling, ["value", "term"]).groupBy("row")
-        .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms"))
-    )
+    # Values give way to blanks, so that no word is found inside one and places stay the same.
+    typed = typed.withColumn("rest", replaced(F.col("text"), F.array_sort(_cuts(F.col("found"), lambda m: F.lit(None).cast("string")))))
+    near = scratch.save(_near_values(typed))
+    terms = disclosing_terms(typed, near, threshold, support, scratch).groupBy("row").agg(F.collect_set("term").alias("telling"))
+    found = typed.join(terms, "row", "left")
+    places = F.filter(spans(F.col("rest"), WORD), lambda m: F.array_contains("telling", F.lower(m["value"])))
     none = F.array().cast("array<struct<start: bigint, end: bigint>>")
-    found = typed.join(terms, "row", "left").withColumn("terms", F.coalesce("terms", none))
-    return found.select(F.col("id").alias(id_col), F.col("found").alias("typed"), "terms", sanitised(F.col("text"), F.col("found"), F.col("terms")).alias("sanitised"))
-
-
-def sanitised(text: Column, typed: Column, terms: Column) -> Column:
-    """The text with typed spans generalised to their kind and term spans removed."""
+    found = found.withColumn("terms", F.when(F.col("telling").isNotNull(), F.transform(places, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end")))).otherwise(none))
     cuts = F.array_sort(F.concat(
-        F.transform(typed, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.concat(F.lit("<"), m["kind"], F.lit(">")).alias("put"))),
-        F.transform(terms, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.lit("").alias("put"))),
-    ))
-
-    def cut(state: Column, c: Column) -> Column:
-        gap = F.substring(text, (state["at"] + 1).cast("int"), (c["start"] - state["at"]).cast("int"))
-        return F.when(c["end"] <= state["at"], state).otherwise(
-            F.struct(c["end"].alias("at"), F.concat(state["out"], F.when(c["start"] > state["at"], gap).otherwise(""), c["put"]).alias("out"))
-        )
-
-    first = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate(cuts, first, cut, lambda s: F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"), F.char_length(text))))
-    return F.when(F.size(cuts) == 0, text).otherwise(rest)
+        _cuts(F.col("found"), lambda m: F.concat(F.lit("<"), m["kind"], F.lit(">"))), _cuts(F.col("terms"), lambda m: F.lit(""))))
+    return found.select(F.col("id").alias(id_col), F.col("found").alias("typed"), "terms", replaced(F.col("text"), cuts).alias("sanitised"))

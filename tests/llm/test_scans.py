@@ -1,6 +1,7 @@
 """Scans for personal data, licenses, toxicity and benchmark passages."""
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,26 @@ def test_private_data_spans(make_docs):
     assert found[12].sanitised == "today is fine"
 
 
+def test_disclosing_terms_go_from_every_text(make_docs):
+    # Made-up names and addresses; the name also stands far from the address and in a text without it.
+    far = " ".join(["plain words follow here"] * 30)
+    texts = [f"Quorvax writes me@site.example today. {far} Quorvax again." for _ in range(5)]
+    texts += ["today quorvax came back", *["today plain words follow here, one writes again"] * 60]
+    found = {r.doc_id: r.sanitised for r in find_private_data(make_docs(texts)).collect()}
+    assert found[0] == f" writes <email> today. {far}  again."
+    assert found[5] == "today  came back" and found[6] == texts[6]
+
+
+def test_many_values_in_one_text(make_docs):
+    # Made-up addresses and numbers, some of which overlap.
+    text = " ".join(f"user{k}@example.org é 10.0.{k % 256}.7 +1 555 0{k:06d}" for k in range(3000))
+    began = time.monotonic()
+    row = find_private_data(make_docs([text])).first()
+    assert time.monotonic() - began < 60
+    assert len(row.typed) >= 9000 and all(text[m.start : m.end] == m.value for m in row.typed)
+    assert row.sanitised.startswith("<email> é <ip> <phone> <email> é") and "example" not in row.sanitised
+
+
 def test_license_phrases_and_notices(make_docs):
     texts = ["Uses the MIT License. mit\nlicense", "Licensed under CC BY-NC 4.0.", None, "", "permit licenses", "SPDX-License-Identifier: Apache License 2.0"]
     found = {r.doc_id: r for r in scan_licenses(make_docs(texts), {"mit license": "mit", "cc by": "cc-by"}).collect()}
