@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from postpulse.operators.extracts import latest_extracts
+from postpulse.operators.reports import daily_keywords
 from postpulse.operators.reposts import account_influence, repost_cascades
 from postpulse.plans import queries as q
 
@@ -106,3 +107,19 @@ def test_behaviour_matches_plain_counts(spark, small_dir, latest):
         assert tuple(rows[user])[1:4] == (len(posts), len({t.date() for t in times}), len({t.hour for t in times}))
         assert rows[user].reposts == sum((p.text or "").startswith("RT @") for p in posts)
         assert rows[user].repeats == len(posts) - len({clean[p.tweetid] for p in posts})
+
+
+def test_keywords_match_plain_counts(spark):
+    rng = random.Random(1)
+    days = [(START + timedelta(days=d)).date() for d in range(4)]
+    posts = [(rng.choice(days), rng.sample(["ab", "cd", "ef", "gh", "ij"], rng.randrange(5))) for _ in range(300)]
+    held, word_rows, rows = Counter(), Counter(w for _, words in posts for w in words), Counter(d for d, _ in posts)
+    held.update((d, w) for d, words in posts for w in words)
+    scores = defaultdict(list)
+    for (day, word), n in held.items():
+        expected = word_rows[word] * rows[day] / len(posts)
+        if n > expected:
+            scores[day].append((-n * np.log(n / expected), word, n))
+    found = daily_keywords(spark.createDataFrame(posts, "date date, words array<string>"), 2).collect()
+    assert {(r.date, r["rank"], r.word, r.posts) for r in found} == {
+        (day, k, word, n) for day, own in scores.items() for k, (_, word, n) in enumerate(sorted(own)[:2], 1)}
