@@ -35,10 +35,10 @@ WORD = r"\p{L}{3,}+"
 CONTEXT_CHARS = 80
 
 
-def spans(text: Column, pattern: str) -> Column:
+def spans(text: Column, pattern: str | Column) -> Column:
     """Non-overlapping matches from the left as structs of ``start``, ``end`` and ``value``, in characters."""
     between = F.split(text, pattern, -1)
-    pairs = F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    pairs = F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, pattern if isinstance(pattern, Column) else F.lit(pattern), F.lit(0)).alias("value"))
     none = F.array().cast("array<struct<start: bigint, end: bigint, value: string>>")
 
     def add(state: Column, pair: Column) -> Column:
@@ -102,11 +102,12 @@ def _cuts(matches: Column, put: Callable[[Column], Column]) -> Column:
 
 
 def _near_values(typed: DataFrame) -> DataFrame:
-    """``row``, ``value`` and ``term``: the words around each protected value."""
+    """``row``, ``value`` and ``term``, both as hashes: the words around each protected value."""
     each = typed.where(F.size("found") > 0).select("row", "rest", F.explode("found").alias("m"))
     low = F.greatest(F.col("m.start") - CONTEXT_CHARS, F.lit(0))
     around = F.substring("rest", (low + 1).cast("int"), (F.col("m.end") - low + CONTEXT_CHARS).cast("int"))
-    return each.select("row", "m.value", F.explode(F.array_distinct(_words(around))).alias("term")).distinct()
+    near = each.select("row", F.xxhash64("m.value").alias("value"), F.explode(F.array_distinct(_words(around))).alias("term"))
+    return near.select("row", "value", F.xxhash64("term").alias("term")).distinct()
 
 
 def _words(text: Column) -> Column:
@@ -114,7 +115,7 @@ def _words(text: Column) -> Column:
 
 
 def disclosing_terms(typed: DataFrame, near: DataFrame, threshold: float, support: int, scratch: Scratch) -> DataFrame:
-    """``row`` and ``term`` of every text with a term that gives some value away, from counts over all texts."""
+    """``row`` and ``word`` of every text with a word that gives some value away, from counts over all texts."""
     total = typed.agg(F.count(F.lit(1)).alias("total"))
     together = near.groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= support)
     with_value = near.groupBy("value").agg(F.countDistinct("row").alias("with_value"))
@@ -127,7 +128,7 @@ def disclosing_terms(typed: DataFrame, near: DataFrame, threshold: float, suppor
     candidates = scratch.save(
         together.join(with_value, "value").join(near_any, "term").join(F.broadcast(total)).where(disclosure("near_any") >= threshold)
     )
-    words = typed.select("row", F.explode(F.array_distinct(_words(F.col("rest")))).alias("term"))
+    words = typed.select("row", F.explode(F.array_distinct(_words(F.col("rest")))).alias("word")).withColumn("term", F.xxhash64("word"))
     held = scratch.save(words.join(candidates.select("term").distinct(), "term", "left_semi"))
     with_term = held.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     telling = candidates.join(with_term, "term").where(disclosure("with_term") >= threshold).select("term").distinct()
@@ -151,9 +152,10 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Values give way to blanks, so that no word is found inside one and places stay the same.
     typed = typed.withColumn("rest", replaced(F.col("text"), F.array_sort(_cuts(F.col("found"), lambda m: F.lit(None).cast("string")))))
     near = scratch.save(_near_values(typed))
-    terms = disclosing_terms(typed, near, threshold, support, scratch).groupBy("row").agg(F.collect_set("term").alias("telling"))
+    terms = disclosing_terms(typed, near, threshold, support, scratch).groupBy("row").agg(F.array_join(F.collect_set("word"), "|").alias("telling"))
     found = typed.join(terms, "row", "left")
-    places = F.filter(spans(F.col("rest"), WORD), lambda m: F.array_contains("telling", F.lower(m["value"])))
+    # Words are letters alone, so they stand for themselves in a pattern.
+    places = spans(F.col("rest"), F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), "telling", F.lit(r")(?!\p{L})")))
     none = F.array().cast("array<struct<start: bigint, end: bigint>>")
     found = found.withColumn("terms", F.when(F.col("telling").isNotNull(), F.transform(places, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end")))).otherwise(none))
     cuts = F.array_sort(F.concat(
