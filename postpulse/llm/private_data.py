@@ -115,7 +115,10 @@ def _words(text: Column) -> Column:
 
 
 def disclosing_terms(typed: DataFrame, near: DataFrame, threshold: float, support: int, scratch: Scratch) -> DataFrame:
-    """``row`` and ``word`` of every text with a word that gives some value away, from counts over all texts."""
+    """``row`` and ``word`` of every text with a word that gives some value away, from counts over all texts.
+
+    ``near`` is a written table that is removed once it has been counted.
+    """
     total = typed.agg(F.count(F.lit(1)).alias("total"))
     together = near.groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= support)
     with_value = near.groupBy("value").agg(F.countDistinct("row").alias("with_value"))
@@ -128,6 +131,7 @@ def disclosing_terms(typed: DataFrame, near: DataFrame, threshold: float, suppor
     candidates = scratch.save(
         together.join(with_value, "value").join(near_any, "term").join(F.broadcast(total)).where(disclosure("near_any") >= threshold)
     )
+    scratch.drop(near)
     words = typed.select("row", F.explode(F.array_distinct(_words(F.col("rest")))).alias("word")).withColumn("term", F.xxhash64("word"))
     held = scratch.save(words.join(candidates.select("term").distinct(), "term", "left_semi"))
     with_term = held.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
