@@ -154,10 +154,12 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     typed = scratch.save(texts.withColumn("found", typed_spans(F.col("text"))).withColumn("row", F.monotonically_increasing_id()))
     # Values give way to blanks, so that no word is found inside one and places stay the same.
-    typed = typed.withColumn("rest", replaced(F.col("text"), F.array_sort(_cuts(F.col("found"), lambda m: F.lit(None).cast("string")))))
-    near = scratch.save(_near_values(typed))
-    terms = disclosing_terms(typed, near, threshold, support, scratch).groupBy("row").agg(F.array_join(F.collect_set("word"), "|").alias("telling"))
-    found = typed.join(terms, "row", "left")
+    rest = replaced(F.col("text"), F.array_sort(_cuts(F.col("found"), lambda m: F.lit(None).cast("string"))))
+    blanked = typed.withColumn("rest", rest)
+    near = scratch.save(_near_values(blanked))
+    terms = disclosing_terms(blanked, near, threshold, support, scratch).groupBy("row").agg(F.array_join(F.collect_set("word"), "|").alias("telling"))
+    # Blanked out again after the join, so that each text is shuffled once.
+    found = typed.join(terms, "row", "left").withColumn("rest", rest)
     # Words are letters alone, so they stand for themselves in a pattern.
     places = spans(F.col("rest"), F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), "telling", F.lit(r")(?!\p{L})")))
     none = F.array().cast("array<struct<start: bigint, end: bigint>>")
