@@ -1,11 +1,17 @@
-"""Benchmark passages in documents, exact or edited, by shared seeds and grams.
-
-A place is looked at where a word of the text and a word of an item begin with
-the same bytes.  Every edit changes at most ``GRAM_BYTES`` of an item's short
-grams, so a passage within the allowed edits keeps most of them: counting the
-grams around the place rules out nearly all chance meetings and no true one.
-What is left is verified by exact edit distance with both ends free, so bytes
-put in or left out count once, as the edits they are.
+"""Benchmark passages in documents, exact or edited, by random walks and sampled bytes.
+
+A random walk reads a text byte by byte and, at each step, stays or moves on as a
+shared random table says for the byte it stands on (the CGK embedding).  Walks over two
+versions of a passage fall back into step after an edit, so edit distance becomes
+the number of steps at which they read different bytes.  Walks start at every byte
+of an item and at every ``STRIDE`` bytes of a text, wherever words begin, and are
+compared by several random samples of their steps: windows of an item's size in which
+any walk and sample agree are looked at.
+
+Every edit changes at most ``GRAM_BYTES`` of an item's short grams, so a passage
+within the allowed edits keeps most of them: counting the grams of a window rules out
+nearly all chance meetings and no true one.  What is left is verified by exact edit
+distance with both ends free, so bytes put in or left out count once.
 """
 
 from __future__ import annotations
@@ -19,14 +25,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postpulse.llm.text_arrays import BLOCK_BYTES, LOWER_BYTE_CODES, NOT_SPACE, RollingHash, TextBlock, find_words, text_blocks
+from postpulse.llm.text_arrays import BLOCK_BYTES, RollingHash, TextBlock, text_blocks
 
-SEED_BYTES = 10
+#: Random walks, samples taken of each, steps of a walk and steps in a sample.
+WALKS, SAMPLES, STEPS, SAMPLED = 2, 2, 28, 14
+#: Bytes between the starts of walks in a text.
+STRIDE = 4
+#: Exact copies of items of this size hold a whole walk; shorter ones are also looked up whole.
+WHOLE_WALK = STEPS + STRIDE - 1
+STARTS_AT_ONCE = 1 << 13
 GRAM_BYTES = 4
 GRAM_BITS = 15
-SHORTEST_ITEM = 24
 ITEMS_PER_SCAN = 5000
 GRAMS_AT_ONCE = 4_000_000
+PLACES_AT_ONCE = 1_000_000
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 
 
@@ -74,64 +86,123 @@ def closest_place(item: bytes, text: bytes, most: int) -> tuple[int, int, int] |
     return distance, end - max(k for k, d in enumerate(sizes) if d == distance), end
 
 
+class RandomWalks:
+    """Tables that all walks share: whether a byte moves a walk on at a step, and what it adds to a sample's hash."""
+
+    def __init__(self, seed: int = 1):
+        rng = np.random.default_rng(seed)
+        self.moves = rng.integers(0, 2, (WALKS, STEPS, 256))
+        self.codes = rng.integers(0, 1 << 64, (WALKS, SAMPLES, STEPS, 256), np.uint64)
+        self.sampled = np.zeros((WALKS, SAMPLES, STEPS), bool)
+        for sample in self.sampled.reshape(-1, STEPS):
+            sample[rng.choice(STEPS, SAMPLED, replace=False)] = True
+
+    def hashes(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hash of each sample of the walks from ``starts``, and the last byte that each walk read."""
+        padded = np.append(data, np.zeros(STEPS, np.uint8))
+        hashes, last = np.zeros((WALKS, SAMPLES, len(starts)), np.uint64), np.empty((WALKS, len(starts)), np.int64)
+        for first in range(0, len(starts), STARTS_AT_ONCE):
+            part = slice(first, first + STARTS_AT_ONCE)
+            for walk in range(WALKS):
+                place = starts[part].copy()
+                for step in range(STEPS):
+                    read = padded.take(place, mode="clip").astype(np.int64)
+                    for sample in np.flatnonzero(self.sampled[walk, :, step]):
+                        hashes[walk, sample, part] += self.codes[walk, sample, step].take(read, mode="clip")
+                    if step < STEPS - 1:
+                        place += self.moves[walk, step].take(read, mode="clip")
+                last[walk, part] = place
+        return hashes.reshape(WALKS * SAMPLES, -1), np.repeat(last, SAMPLES, axis=0)
+
+
+class SeedTable:
+    """Places in items by hash."""
+
+    def __init__(self, hashes: np.ndarray, items: np.ndarray, offsets: np.ndarray):
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.items, self.offsets = hashes[order], items[order], offsets[order]
+        self._shift = np.uint64(64 - max(len(hashes).bit_length() + 4, 16))
+        self._known = np.zeros(1 << 64 - int(self._shift), bool)
+        self._known[self.hashes >> self._shift] = True
+
+    def meet(self, hashes: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Text places, items and offsets with equal hashes, a bounded number at once."""
+        maybe = np.flatnonzero(self._known[hashes >> self._shift])
+        low, high = (np.searchsorted(self.hashes, hashes[maybe], side) for side in ("left", "right"))
+        met = low < high
+        low, times, places = low[met], (high - low)[met], places[maybe[met]]
+        ends, first = np.cumsum(times), 0
+        while first < len(low):
+            before = ends[first] - times[first]
+            last = max(int(np.searchsorted(ends, before + PLACES_AT_ONCE, "right")), first + 1)
+            part = slice(first, last)
+            seed = np.arange(ends[last - 1] - before) + np.repeat(low[part] - (ends[part] - times[part] - before), times[part])
+            yield np.repeat(places[part], times[part]), self.items[seed], self.offsets[seed]
+            first = last
+
+
 @dataclass
 class Items:
-    """Benchmark items prepared for scans: texts, seeds sorted by hash, and one bit per gram an item has."""
+    """Benchmark items prepared for scans: texts, walks from each byte, short items by size, and one bit per gram an item has."""
 
     ids: list
     texts: list[bytes]
-    seeds: np.ndarray
-    seed_item: np.ndarray
-    seed_offset: np.ndarray
+    walks: RandomWalks
+    seeds: list[SeedTable]
+    short: dict[int, SeedTable]
     grams: np.ndarray
 
     @classmethod
     def of(cls, ids: list, texts: list[str]) -> Items:
         lower = [_LOWER[np.frombuffer(t.encode(), np.uint8)] for t in texts]
-        seeds, owner, offsets, grams = [], [], [], np.zeros((len(texts), 1 << GRAM_BITS - 3), np.uint8)
+        sizes, walks, grams = np.array([len(d) for d in lower]), RandomWalks(), np.zeros((len(texts), 1 << GRAM_BITS - 3), np.uint8)
         for k, data in enumerate(lower):
-            block = TextBlock(0, 1, data, np.array([0]), np.array([len(data)]))
-            starts = find_words(block, NOT_SPACE).starts
-            starts = starts[starts + SEED_BYTES <= len(data)]
-            seeds.append(RollingHash(data).ranges(starts, starts + SEED_BYTES))
-            owner.append(np.full(len(starts), k))
-            offsets.append(starts)
             cells = gram_cells(data)
             np.bitwise_or.at(grams[k], cells >> 3, (1 << (cells & 7)).astype(np.uint8))
-        seeds, owner, offsets = map(np.concatenate, (seeds, owner, offsets))
-        order = np.argsort(seeds, kind="stable")
-        return cls(ids, [d.tobytes() for d in lower], seeds[order], owner[order], offsets[order], grams)
+        item, firsts, data = np.repeat(np.arange(len(lower)), sizes), np.cumsum(sizes) - sizes, np.concatenate(lower)
+        hashes, last = walks.hashes(data, np.arange(len(data)))
+        # A walk counts only if it stays inside its item.
+        inside = last < (firsts + sizes)[item]
+        offsets = np.arange(len(data)) - firsts[item]
+        seeds = [SeedTable(h[kept], item[kept], offsets[kept]) for h, kept in zip(hashes, inside, strict=True)]
+        short, rolling = {}, RollingHash(data)
+        for size in np.unique(sizes[sizes < WHOLE_WALK]).tolist():
+            chosen = np.flatnonzero(sizes == size)
+            short[size] = SeedTable(rolling.ranges(firsts[chosen], firsts[chosen] + size), chosen, np.zeros(len(chosen), np.int64))
+        return cls(ids, [d.tobytes() for d in lower], walks, seeds, short, grams)
+
+    def meetings(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Places in ``data``, items and offsets in them where walks agree or a short item stands."""
+        starts = np.arange(0, len(data), STRIDE)
+        for table, hashes in zip(self.seeds, self.walks.hashes(data, starts)[0], strict=True):
+            yield from table.meet(hashes, starts)
+        rolling = RollingHash(data) if self.short else None
+        for size, table in self.short.items():
+            starts = np.arange(max(len(data) - size + 1, 0))
+            yield from table.meet(rolling.ranges(starts, starts + size), starts)
 
 
 def find_passages(block: TextBlock, items: Items, max_share: float) -> list[tuple[int, int, int, int, int]]:
     """Row, item, start, end (bytes within the row) and edit distance of each passage found."""
-    words = find_words(block, NOT_SPACE).starts
-    words = words[words + SEED_BYTES <= len(block.data)]
-    hashes = RollingHash(block.data, LOWER_BYTE_CODES).ranges(words, words + SEED_BYTES)
-    known = np.zeros(1 << 16, bool)
-    known[items.seeds >> np.uint64(48)] = True
-    maybe = np.flatnonzero(known[hashes >> np.uint64(48)])
-    low, high = (np.searchsorted(items.seeds, hashes[maybe], side) for side in ("left", "right"))
-    times = high - low
-    seed = np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-    item, start = items.seed_item[seed], np.repeat(words[maybe], times) - items.seed_offset[seed]
-    if not len(item):
+    data, sizes = _LOWER[block.data], np.array([len(t) for t in items.texts])
+    most, windows = (max_share * sizes).astype(np.int64), []
+    for place, item, offset in items.meetings(data):
+        row = np.searchsorted(block.starts, place, "right") - 1
+        row, item, start = np.unique(np.stack([row, item, place - offset], axis=1), axis=0).T
+        low = np.maximum(start - most[item], block.starts[row])
+        high = np.minimum(start + sizes[item] + most[item], block.ends[row])
+        near = _share_grams(data, low, high, item, items.grams, (sizes - GRAM_BYTES + 1 - GRAM_BYTES * most)[item])
+        windows.append(np.stack([row, item, low, high], axis=1)[near])
+    if not windows:
         return []
-    data, found = _LOWER[block.data], []
-    row = np.searchsorted(block.starts, np.repeat(words[maybe], times), "right") - 1
-    row, item, start = np.unique(np.stack([row, item, start], axis=1), axis=0).T
-    sizes = np.array([len(t) for t in items.texts])
-    most = (max_share * sizes).astype(np.int64)
-    low = np.maximum(start - most[item], block.starts[row])
-    high = np.minimum(start + sizes[item] + most[item], block.ends[row])
-    near = _share_grams(data, low, high, item, items.grams, (sizes - GRAM_BYTES + 1 - GRAM_BYTES * most)[item])
-    row, item, low, high = row[near], item[near], low[near], high[near]
-    # Places of the same item that overlap are searched as one.
+    row, item, low, high = np.unique(np.concatenate(windows), axis=0).T
+    # Windows of the same item that overlap are searched as one.
+    reach = np.maximum.accumulate(high + (row * len(sizes) + item) * (len(data) + 1))
     apart = np.ones(len(row), bool)
-    apart[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (low[1:] > high[:-1])
-    firsts = np.flatnonzero(apart)
-    lasts = np.append(firsts[1:], len(row))[: len(firsts)] - 1
-    for r, k, begin, stop in zip(*(x.tolist() for x in (row[firsts], item[firsts], low[firsts], high[lasts])), strict=True):
+    apart[1:] = low[1:] + (row[1:] * len(sizes) + item[1:]) * (len(data) + 1) > reach[:-1]
+    firsts, found = np.flatnonzero(apart), []
+    stops = np.maximum.reduceat(high, firsts) if len(firsts) else firsts
+    for r, k, begin, stop in zip(*(x.tolist() for x in (row[firsts], item[firsts], low[firsts], stops)), strict=True):
         place = closest_place(items.texts[k], data[begin:stop].tobytes(), int(most[k]))
         if place:
             shift = begin - int(block.starts[r])
@@ -162,13 +233,14 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     A passage counts when it is within ``max_share`` of the item's length in edits,
     both in UTF-8 bytes with A-Z in lower case; ``start`` and ``end`` are byte
-    offsets.  Items shorter than ``SHORTEST_ITEM`` bytes cannot be told from chance
-    and are left out, as are null items.  Null and empty texts hold nothing.
+    offsets.  Exact copies are always found, those of short items too; edited passages
+    with a probability that grows with their length, above 0.9 from about 40 bytes.
+    Null and empty items are left out.  Null and empty texts hold nothing.
     Rows that repeat an id count as one text.  Large benchmarks are scanned in
     blocks of about ``ITEMS_PER_SCAN`` items.
     """
     items = benchmark.select(F.col(item_id_col).alias("item"), F.col(item_text_col).cast("string").alias("text")).where(
-        F.octet_length("text") >= SHORTEST_ITEM
+        F.octet_length("text") > 0
     )
     scans = -(-items.count() // ITEMS_PER_SCAN) or 1
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))

@@ -5,10 +5,12 @@ import time
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from postpulse.llm.decontamination import benchmark_passages, closest_place, edit_distance
+from postpulse.llm.decontamination import Items, benchmark_passages, closest_place, edit_distance, find_passages
 from postpulse.llm.license_rules import detect, scan_licenses
 from postpulse.llm.private_data import find_private_data
+from postpulse.llm.text_arrays import text_blocks
 from postpulse.llm.toxicity import fit_model, score_toxicity
 
 
@@ -114,6 +116,38 @@ def test_benchmark_passages_survive_words_put_in_and_left_out(spark, make_docs):
     assert all(edit_distance(items[r.item_id].encode(), texts[r.doc_id].encode()[r.start : r.end]) == r.distance for r in found)
 
 
+@pytest.mark.parametrize("spread", ["even", "random"])
+@pytest.mark.parametrize("kind", ["replace", "insert", "delete"])
+def test_passages_with_a_tenth_of_their_bytes_edited(spread, kind):
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abdeilnorstuvmpg", k=rng.randint(2, 9))) for _ in range(3000)]
+    items = [" ".join(rng.choices(words, k=count)) for count in (8, 12, 20, 40) for _ in range(50)]
+    texts = []
+    for item in items:
+        letters, edits = list(item), len(item) // 10
+        even = [int((k + 0.5) * len(item) / edits) for k in range(edits)]
+        for at in even if spread == "even" else rng.sample(range(len(item)), edits):
+            letters[at] = {"replace": "z", "insert": letters[at] + "z", "delete": ""}[kind]
+        texts.append(" ".join([*rng.choices(words, k=rng.randint(0, 40)), "".join(letters), *rng.choices(words, k=30)]))
+    prepared = Items.of(list(range(len(items))), items)
+    found = {(b.first + row, item) for b in text_blocks(pa.array(texts)) for row, item, *_ in find_passages(b, prepared, 0.1)}
+    for size in range(4):
+        group = {(k, k) for k in range(50 * size, 50 * size + 50)}
+        assert len(found & group) >= 45
+    assert all(row == item for row, item in found)
+
+
+def test_exact_copies_without_spaces_and_of_short_items(spark, make_docs):
+    rng = random.Random(8)
+    signs = [chr(0x4E00 + k) for k in range(900)]
+    items = ["".join(rng.choices(signs, k=size)) for size in (1, 3, 8, 12, 40)] + ["Zq!", "aaaa" * 20, None, ""]
+    texts = ["".join(rng.choices(signs[:1], k=k)) + (item or "") + "\u3002" for k, item in enumerate(items)] + ["a" * 50000, None]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_passages(make_docs(texts), benchmark).collect()}
+    wanted = {(k, j) for k, text in enumerate(texts) for j, item in enumerate(items) if text and item and item.lower() in text.lower()}
+    assert found == wanted
+
+
 def test_closest_place_matches_all_substrings():
     rng = random.Random(2)
     for _ in range(200):
