@@ -1,6 +1,7 @@
 """Scans for personal data, licenses, toxicity and benchmark passages."""
 
 import random
+import re
 import time
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from postpulse.llm.decontamination import Items, benchmark_passages, closest_place, edit_distance, find_passages
-from postpulse.llm.license_rules import detect, scan_licenses
+from postpulse.llm.license_rules import rules, scan_licenses
 from postpulse.llm.private_data import find_private_data
 from postpulse.llm.text_arrays import text_blocks
 from postpulse.llm.toxicity import fit_model, score_toxicity
@@ -54,7 +55,47 @@ def test_license_phrases_and_notices(make_docs):
     assert [found[k].phrase_words for k in range(6)] == [[2, 4], [2], [], [], [], []]
     assert [n.label for n in found[1].notices] == ["cc-by-nc"]
     assert [n.confidence for n in found[5].notices] == [1.0]
-    assert detect("no notice here") == []
+
+
+def test_license_notices_in_many_forms(make_docs):
+    expected = {
+        "SPDX-License-Identifier: MIT": {"mit"}, "SPDX-License-Identifier: Apache-2.0": {"apache-2.0"},
+        "// SPDX-License-Identifier: GPL-3.0-only\nint x;": {"gpl-3.0"}, "SPDX-License-Identifier: (MIT OR Apache-2.0)": {"mit", "apache-2.0"},
+        "SPDX-License-Identifier: MPL-2.0": {"mpl-2.0"}, "SPDX-License-Identifier: CC-BY-4.0": {"cc-by"},
+        "under the GNU Library General Public License": {"lgpl-2.0"}, "Creative Commons Attribution 4.0": {"cc-by"},
+        "released under the GNU\n * General Public License, version 3": {"gpl-3.0"}, "license = 'BSD-3-Clause'": {"bsd-3-clause"},
+        "See https://creativecommons.org/licenses/by-nc-sa/4.0/": {"cc-by-nc-sa"}, "It is licensed under GPLv2+.": {"gpl-2.0"},
+        "success on my account, the permit was admitted; a ruby ring": set(), "the python and the perl": set(), "GPL" * 9: set(),
+    }
+    found = {r.doc_id: {n.label for n in r.notices} for r in scan_licenses(make_docs(list(expected)), {}).collect()}
+    assert found == dict(enumerate(expected.values()))
+
+
+def shortest_match(parsed) -> str:
+    """A text that a parsed pattern matches, with first alternatives and fewest repeats."""
+    text = ""
+    for kind, value in parsed:
+        name = str(kind)
+        if name == "LITERAL":
+            text += chr(value)
+        elif name == "BRANCH":
+            text += shortest_match(value[1][0])
+        elif name == "SUBPATTERN":
+            text += shortest_match(value[3])
+        elif name in ("MAX_REPEAT", "MIN_REPEAT"):
+            text += shortest_match(value[2]) * value[0]
+        elif name == "IN":
+            text += {"CATEGORY_SPACE": " ", "CATEGORY_DIGIT": "4", "CATEGORY_WORD": "a"}.get(str(value[0][1])) or chr(np.min(value[0][1]))
+    return text
+
+
+def test_every_license_rule_is_reached_by_its_keywords(make_docs):
+    examples = [shortest_match(re._parser.parse(rule.pattern.pattern)) for rule in rules()]
+    assert len(examples) > 400
+    found = {r.doc_id: {n.label for n in r.notices} for r in scan_licenses(make_docs(examples), {}).collect()}
+    for k, rule in enumerate(rules()):
+        assert rule.pattern.search(examples[k]) and set(re.split(r"[^a-z0-9]+", examples[k])) & set(rule.keywords), examples[k]
+        assert found[k], examples[k]
 
 
 def test_toxicity_learns_sentences_from_document_labels(make_docs):
