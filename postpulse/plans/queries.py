@@ -298,6 +298,25 @@ def daily_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.daily_keywords(cleaned.select("date", F.array_distinct(tokens(F.col("clean"))).alias("words")))
 
 
+def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading topic of every English post, with the words that describe it."""
+    from postpulse.operators.topics import discover_topics as topics_of
+
+    checkpoint_dir(spark)
+    raw = tables.tweets(spark, data_dir).where(F.col("language") == "en").select(*KEYS, "text")
+    cleaned = T.with_clean_text(spread_for_text_work(raw))
+    return topics_of(cleaned.select(*KEYS, tokens(F.col("clean")).alias("words"))).drop("words")
+
+
+def pseudonymize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All posts for annotators and researchers, with lasting pseudonyms for account names."""
+    from postpulse.operators.pseudonyms import PseudonymRegister, pseudonymize
+
+    register = PseudonymRegister(spark, os.path.join(new_run_dir(spark, "pseudonymize_posts"), "register"))
+    raw = tables.tweets(spark, data_dir).select("username", "text", "hashtags", "language", post_date(F.col("tweetcreatedts")).alias("date"))
+    return _save(spark, pseudonymize(raw, register).withColumnRenamed("username", "account"), "pseudonymous_posts")
+
+
 # Hashtags ------------------------------------------------------------------
 
 def parse_hashtags_query(spark: SparkSession, data_dir: str) -> DataFrame:
