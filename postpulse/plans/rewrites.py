@@ -25,17 +25,18 @@ class PartitionRewrite:
         path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._journal}/{name}")
         return path, path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
-    def _exists(self, name: str) -> bool:
+    def holds(self, name: str) -> bool:
+        """Whether the journal has a file or folder of this name."""
         path, files = self._path(name)
         return files.exists(path)
 
     @property
     def prepared(self) -> bool:
-        return self._exists("touched/_SUCCESS")
+        return self.holds("touched/_SUCCESS")
 
     @property
     def applied(self) -> bool:
-        return self._exists("applied")
+        return self.holds("applied")
 
     def prepare(self, rows: DataFrame, touched: DataFrame) -> None:
         """Write all ``rows`` that the partitions named in ``touched`` shall hold; a prepared journal stays as it is."""

@@ -17,6 +17,7 @@ from postpulse.operators.enrich import enrich_posts
 from postpulse.operators.hashtag_reports import english, tag_rows
 from postpulse.operators.ranking import top_k
 from postpulse.plans.jobs import ReportNames
+from postpulse.plans.rewrites import PartitionRewrite
 from postpulse.schema import ENRICHED_COLUMNS
 from postpulse.sources.export_csv import CSV_OPTIONS, STRING_FIELDS, type_fields
 from postpulse.sources.warehouse import ensure_database, overwrite_table, table_name
@@ -55,6 +56,34 @@ class LivePosts:
         types = {"date": "date", **dict.fromkeys(("following", "followers", "totaltweets", "retweetcount"), "int")}
         return self._stored("enriched", ", ".join(f"`{c}` {types.get(c, 'string')}" for c in ENRICHED_COLUMNS))
 
+    def _dates(self, files: list[str]) -> DataFrame:
+        return self.posts().where(F.col("file").isin(files)).select("date").distinct()
+
+    def correct(self, paths: list[str], table: str, journal: str) -> dict[str, DataFrame]:
+        """Take in new versions of export files; the report tables, brought up to date.
+
+        A file replaces all that its earlier version, known by the same file name, had
+        added to the dataset, the reports and the posts table ``table``, of which only
+        the dates of either version are rewritten.  Each delivery has a ``journal``
+        folder of its own: started again with the same one, a stopped correction goes on.
+        """
+        files = [path.rsplit("/", 1)[-1] for path in paths]
+        rewrite = PartitionRewrite(self._spark, table_name(self._dataset, table), "date", f"{journal}/posts")
+        if not rewrite.prepared:
+            # The dates of the earlier versions are noted before their posts go.
+            if not rewrite.holds("earlier/_SUCCESS"):
+                self._dates(files).write.mode("overwrite").parquet(f"{journal}/posts/earlier")
+            nothing = self._spark.createDataFrame([], "date date")
+            for name in ("enriched", "daily", "tags"):
+                for file in files:
+                    nothing.write.mode("overwrite").parquet(f"{self._folder}/{name}/file={file}")
+            records = self._spark.read.options(**CSV_OPTIONS).schema(STRING_FIELDS).csv(paths)
+            self.take(records.select("*", F.col("_metadata.file_name").alias("file")), 0)
+            touched = self._spark.read.schema("date date").parquet(f"{journal}/posts/earlier").union(self._dates(files)).distinct()
+            rewrite.prepare(self.posts().join(F.broadcast(touched), "date", "left_semi").select(*ENRICHED_COLUMNS), touched)
+        rewrite.apply()
+        return self.renew_reports()
+
     def renew_reports(self) -> dict[str, DataFrame]:
         """Replace the four report tables by the sums over all files."""
         daily, tags = self._stored("daily", "date date, sentiment string, count bigint"), self._stored("tags", "hashtags string, count bigint")
