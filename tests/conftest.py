@@ -23,6 +23,15 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Any table that Spark broadcasts for a join fails the job."""
+    key = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(key, "1b")
+    yield
+    spark.conf.unset(key)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]

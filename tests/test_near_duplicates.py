@@ -16,6 +16,12 @@ def test_a_repost_joins_its_original_and_unrelated_texts_stay_apart(spark):
     assert len({g[0] for g in groups.values()}) == 3
 
 
+def test_tables_of_texts_are_never_broadcast(spark, no_broadcast):
+    texts = [f"{end} the river rose over the bridge near the old town and nobody could cross it" for end in ("first", "second")]
+    rows = near_duplicate_groups(spark.createDataFrame([(t,) for t in texts], "clean string")).collect()
+    assert [r.texts for r in rows] == [2, 2]
+
+
 def test_similar_texts_meet_behind_a_dissimilar_leader(spark):
     # Six stories of three texts each, all in one bucket; texts of a story share three of four shingles.
     hashed = spark.createDataFrame([(k, [k % 6 * 10, k % 6 * 10 + 1, k % 6 * 10 + 2, 1000 + k]) for k in range(18)], "text_id long, sh array<long>")
