@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from postpulse.llm import repeated_passages
+from postpulse.llm import components, repeated_passages
 from postpulse.llm.line_dedup import drop_repeated_lines
 from postpulse.llm.ngram_join import block_links, similar_texts
 from postpulse.llm.repeated_passages import drop_repeated_passages
@@ -36,6 +36,12 @@ def test_similar_texts_match_all_pairs(make_docs, odd_texts):
     assert [found[k] for k in range(len(odd_texts))] == _classes(odd_texts, 4, 85)
 
 
+def test_similar_texts_never_broadcast_large_tables(make_docs, odd_texts, monkeypatch, no_broadcast):
+    monkeypatch.setattr(components, "FEW", 0)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts(make_docs(odd_texts), size=4, percent=85).collect()}
+    assert [found[k] for k in range(len(odd_texts))] == _classes(odd_texts, 4, 85)
+
+
 def test_similar_texts_of_an_empty_table(make_docs):
     assert similar_texts(make_docs(["x"]).limit(0)).count() == 0
 
