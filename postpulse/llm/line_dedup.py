@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.scratch import Scratch
 
+#: Slots of the bit table that tells most lines that met no other one.
+SLOTS = 1 << 26
+
 
 def segment_keys(line: Column, max_edits: int) -> Column:
     """Index keys of a line's own segments, then its further probes, as one array of longs."""
@@ -34,6 +37,16 @@ def segment_keys(line: Column, max_edits: int) -> Column:
     return F.array(*own, *probes)
 
 
+def probably_among(lines: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Rows of ``lines`` whose ``line_hash`` is in ``hashes``, and few others, found without a shuffle of ``lines``."""
+    slot = F.pmod("line_hash", F.lit(SLOTS)) + 1
+    number, place = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    # At most SLOTS bits, whatever the number of lines.
+    table = hashes.groupBy(number.alias("number")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return lines.join(F.broadcast(table), (number == F.col("number")) & (F.getbit(byte, (place % 8).cast("int")) == 1), "left_semi")
+
+
 def _near_repeats(distinct: DataFrame, lines: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
     """``line_hash`` of the lines that are within ``max_edits`` of another line that comes first."""
     keyed = distinct.select("line_hash", F.posexplode("keys").alias("place", "key")).select(
@@ -45,7 +58,7 @@ def _near_repeats(distinct: DataFrame, lines: DataFrame, max_edits: int, scratch
     )
     met = scratch.save(keyed.join(shared, "key"))
     suspects = met.select("line_hash").distinct()
-    texts = lines.select("line_hash", "line").join(suspects, "line_hash", "left_semi").dropDuplicates(["line_hash"])
+    texts = probably_among(lines.select("line_hash", "line"), met).join(suspects, "line_hash", "left_semi").dropDuplicates(["line_hash"])
     suspects = scratch.save(texts.join(distinct.select("line_hash", "first"), "line_hash"))
     rows = met.join(suspects, "line_hash")
     other = rows.select("key", *[F.col(c).alias(f"other_{c}") for c in ("indexed", "line", "first")])

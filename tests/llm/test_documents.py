@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from postpulse.llm import components, ngram_join, repeated_passages
-from postpulse.llm.line_dedup import drop_repeated_lines
+from postpulse.llm.line_dedup import drop_repeated_lines, probably_among
 from postpulse.llm.ngram_join import block_links, similar_texts
 from postpulse.llm.repeated_passages import drop_repeated_passages
 
@@ -111,3 +111,12 @@ def test_repeated_lines_go_but_for_the_first(make_docs):
     assert found == {
         0: (texts[0], 0), 1: (other, 1), 2: ("short", 1), 3: (None, 0), 4: ("", 0), 5: (texts[5], 0), 6: ("", 2),
     }
+
+
+def test_lines_that_met_no_other_are_told_without_a_shuffle(spark):
+    lines = spark.range(20_000).selectExpr("id", "xxhash64(id) as line_hash")
+    found = probably_among(lines, lines.where("id % 10 = 0").select("line_hash"))
+    ids = {r.id for r in found.collect()}
+    assert ids >= set(range(0, 20_000, 10)) and len(ids) < 2_050
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
