@@ -7,7 +7,7 @@ stopped job goes on where it stood.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.hashtags import CharFolds
@@ -51,12 +51,19 @@ def store_raw_posts(spark: SparkSession, raw: DataFrame, dataset: str, table: st
     stored.write.mode("overwrite").partitionBy("bucket").option("path", f"{location}/{dataset}/{table}").saveAsTable(table_name(dataset, table))
 
 
-def _marked(raw: DataFrame, requests: DataFrame) -> DataFrame:
-    """Raw posts with ``erased``: whether an account in ``requests`` posted them, or another extract of them."""
-    accounts = requests.select("userid").dropna().distinct().withColumn("asked", F.lit(True))
-    by_account = raw.join(accounts, "userid", "left")
-    posts = by_account.where("asked and tweetid is not null").select("tweetid").distinct().withColumn("same_post", F.lit(True))
-    return by_account.join(posts, "tweetid", "left").withColumn("erased", F.coalesce("asked", "same_post", F.lit(False)))
+def _post_key() -> list[Column]:
+    """What tells a raw post: its id, or without one its account."""
+    return [F.col("tweetid").alias("post"), F.when(F.col("tweetid").isNull(), F.col("userid")).alias("account")]
+
+
+def _split(raw: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw posts that an account in ``requests`` posted, with all other extracts of them; and those left."""
+    accounts = requests.select("userid").dropna().distinct()
+    asked = raw.select("userid", "tweetid").join(accounts, "userid", "left_semi").select(*_post_key()).distinct()
+    # One key for both cases, so whole posts are shuffled once.
+    post, account = _post_key()
+    same = post.eqNullSafe(asked["post"]) & account.eqNullSafe(asked["account"])
+    return raw.join(asked, same, "left_semi"), raw.join(asked, same, "left_anti")
 
 
 def erase_accounts(spark: SparkSession, requests: DataFrame, dataset: str, raw_table: str, table: str,
@@ -72,13 +79,13 @@ def erase_accounts(spark: SparkSession, requests: DataFrame, dataset: str, raw_t
     raw_rewrite = PartitionRewrite(spark, names[0], "bucket", f"{journal}/raw")
     rewrite = PartitionRewrite(spark, names[1], "date", f"{journal}/posts")
     if not (raw_rewrite.prepared and rewrite.prepared):
-        marked = _marked(spark.table(names[0]), requests)
-        gone = enrich_posts(marked.where("erased").select(*RAW_COLUMNS), lexicon)
+        erased, left = _split(spark.table(names[0]), requests)
+        gone = enrich_posts(erased.select(*RAW_COLUMNS), lexicon)
         dates = gone.select("date").distinct()
         held = spark.table(names[1]).select(*ENRICHED_COLUMNS).join(F.broadcast(dates), "date", "left_semi").select(*ENRICHED_COLUMNS)
         rewrite.prepare(held.exceptAll(gone), dates)
-        buckets = marked.where("erased").select("bucket").distinct()
-        kept = marked.where("not erased").join(F.broadcast(buckets), "bucket", "left_semi")
+        buckets = erased.select("bucket").distinct()
+        kept = left.join(F.broadcast(buckets), "bucket", "left_semi")
         raw_rewrite.prepare(kept.select(*RAW_COLUMNS, "bucket"), buckets)
     # The raw posts go last: until then the journal can be worked out again from them.
     rewrite.apply()

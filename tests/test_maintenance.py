@@ -1,6 +1,7 @@
 """Partition rewrites, relabelling, erasure and live jobs on small made-up posts, also when stopped part way."""
 
 import random
+import re
 import uuid
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
@@ -94,6 +95,16 @@ def test_erasure_takes_only_the_posts_asked_for(spark, lexicon, folds, tmp_path)
     assert stored.where("userid = 20").count() == 0
 
 
+def test_whole_posts_are_shuffled_once_to_find_the_erased(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for posts in maintenance._split(made_up_posts(spark), spark.createDataFrame([(20,)], "userid long")):
+            plan = spark._jvm.PythonSQLUtils.explainString(posts._jdf.queryExecution(), "formatted")
+            assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\n]*\btext#", plan)) == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_rewrite_of_nothing_changes_nothing(spark, lexicon, folds, tmp_path):
     raw = made_up_posts(spark, 30)
     dataset = published(spark, raw, lexicon, tmp_path)
