@@ -263,7 +263,7 @@ def _scan(texts: DataFrame, items: DataFrame, schema: T.StructType, max_share: f
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
         for batch in batches:
-            for block in text_blocks(batch.column(1), 2 * BLOCK_BYTES):
+            for block in text_blocks(batch.column(1), 8 * BLOCK_BYTES):
                 found = np.array(find_passages(block, items, max_share), np.int64).reshape(-1, 5)
                 if len(found):
                     ids = batch.column(0).take(pa.array(found[:, 0] + block.first))

@@ -150,91 +150,104 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("id", "text").mapInArrow(find, schema)
 
 
-def _shared_anchors(texts: DataFrame, length: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Places of the anchors that occur in several documents, and the ``anchor`` of those with too many places for a task.
+def _shared_places(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """Per ``id``, the places of its anchors that occur in several documents.
 
     Finding anchors is cheap next to storing them, so they are found once to
     tell the shared ones and once more to place those.
     """
     found = _anchors(texts, length)
-    several = found.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("places")).where("low < high")
-    several = scratch.save(several.select("anchor", "places"))
-    return found.join(several.select("anchor"), "anchor"), several.where(F.col("places") > CONTEXTS_PER_TASK).select("anchor")
+    several = scratch.save(found.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor"))
+    places = scratch.save(found.join(several, "anchor").groupBy("id").agg(F.collect_list(F.struct("anchor", "place")).alias("places")))
+    scratch.drop(several)
+    return places
 
 
-def _contexts(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
-    """The bytes around each shared anchor that a window with this anchor can reach."""
+def _contexts(texts: DataFrame, places: DataFrame, length: int, with_bytes: bool = False) -> DataFrame:
+    """The surroundings of each anchor in ``places`` that a window with this anchor can reach: their place, size and hash.
+
+    ``with_bytes`` adds the surroundings themselves, of those alone whose hash ``places`` has.
+    """
     reach = length - ANCHOR_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                data, found = batch.column(2)[row].as_py().encode(), batch.column(3)[row].values
-                places = found.field("place").to_numpy()
-                lows = np.maximum(places - reach, 0)
-                same = pa.array(np.full(len(places), row))
-                yield pa.record_batch({
-                    "id": batch.column(0).take(same), "text_hash": batch.column(1).take(same), "low": lows,
-                    "anchor": found.field("anchor"),
-                    "context": pa.array([data[a : p + length] for a, p in zip(lows.tolist(), places.tolist(), strict=True)], pa.binary()),
-                })
-
-    places = shared.groupBy("id").agg(F.collect_list(F.struct("anchor", "place")).alias("places"))
-    schema = T.StructType([texts.schema["id"], *T.StructType.fromDDL("text_hash long, low long, anchor long, context binary")])
+            offsets, found = batch.column(3).offsets.to_numpy(), batch.column(3).values
+            wanted, at = found.field("anchor").to_numpy(), found.field("place").to_numpy()
+            for block in text_blocks(batch.column(2)):
+                mine = slice(offsets[block.first], offsets[block.last])
+                rows = np.repeat(np.arange(len(block)), np.diff(offsets[block.first : block.last + 1]))
+                start, end = block.starts[rows], block.ends[rows]
+                places = start + at[mine]
+                # Where an id has several texts, each place holds for those with this anchor there.
+                here = np.flatnonzero(places + ANCHOR_BYTES <= end)
+                rolling = RollingHash(block.data)
+                here = here[rolling.ranges(places[here], places[here] + ANCHOR_BYTES).view(np.int64) == wanted[mine][here]]
+                lows, highs = np.maximum(places - reach, start), np.minimum(places + length, end)
+                if with_bytes:
+                    here = here[rolling.ranges(lows[here], highs[here]).view(np.int64) == found.field("context_hash").to_numpy()[mine][here]]
+                lows, highs = lows[here], highs[here]
+                same = pa.array(rows[here] + block.first)
+                columns = {
+                    "id": batch.column(0).take(same), "text_hash": batch.column(1).take(same), "place": at[mine][here], "low": lows - start[here],
+                    "size": highs - lows, "anchor": wanted[mine][here], "context_hash": rolling.ranges(lows, highs).view(np.int64),
+                }
+                if with_bytes:
+                    data = block.data.tobytes()
+                    columns["context"] = pa.array([data[a:b] for a, b in zip(lows.tolist(), highs.tolist(), strict=True)], pa.binary())
+                yield pa.record_batch(columns)
+
+    added = "text_hash long, place long, low long, size long, anchor long, context_hash long" + ", context binary" * with_bytes
+    schema = T.StructType([texts.schema["id"], *T.StructType.fromDDL(added)])
     return texts.join(places, "id").select("id", "text_hash", "text", "places").mapInArrow(cut, schema)
 
 
 def _crowded_repeats(distinct: DataFrame, length: int) -> DataFrame:
-    """The same spans as those of ``_repeats``, from windows that meet by their own hash."""
+    """The same spans as those of a scan, from windows that meet by their own hash."""
     starts = F.when(F.octet_length("context") >= length, F.sequence(F.lit(0), F.octet_length("context") - length))
     windows = distinct.select("anchor", "context_hash", "first", "context", F.explode(starts).alias("place")).select(
         "anchor", "context_hash", "first", "place", F.xxhash64(F.substring("context", F.col("place") + 1, F.lit(length))).alias("window")
     )
     met = windows.groupBy("anchor", "window").agg(F.min("first").alias("least"), F.max("first").alias("most")).where("least < most")
     # All windows of a context hold its anchor, so they overlap and make one span.
-    others = (
+    return (
         windows.join(met.drop("most"), ["anchor", "window"]).where("least < first").groupBy("anchor", "context_hash")
         .agg(F.min("place").cast("long").alias("start"), (F.max("place") + length).cast("long").alias("end"))
-        .withColumn("after", F.lit(None).cast("long"))
-    )
-    whole = distinct.where((F.col("first") < F.col("last")) & (F.octet_length("context") >= length)).select(
-        "anchor", "context_hash", F.lit(0).cast("long").alias("start"), F.octet_length("context").cast("long").alias("end"), F.col("first").cast("long").alias("after")
     )
-    return others.union(whole)
 
 
-def _repeats(contexts: DataFrame, crowded: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+def _repeats(texts: DataFrame, contexts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     """Spans of distinct contexts that repeat: in documents after ``after``, or in all where that is null."""
-    distinct = contexts.groupBy("anchor", "context_hash").agg(
-        F.min("id").alias("first"), F.max("id").alias("last"), F.first("context").alias("context")
+    key = ["anchor", "context_hash"]
+    distinct = scratch.save(
+        contexts.groupBy(*key).agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min_by("place", "id").alias("place"), F.first("size").alias("size"))
+    )
+    # A context that several documents share is a repeat by itself, for all but the first of them.
+    whole = distinct.where((F.col("first") < F.col("last")) & (F.col("size") >= length)).select(
+        *key, F.lit(0).cast("long").alias("start"), F.col("size").alias("end"), F.col("first").alias("after")
     )
-    tasks = -(-contexts.agg(F.approx_count_distinct("context_hash")).first()[0] // CONTEXTS_PER_TASK) or 1
+    mixed = scratch.save(distinct.groupBy("anchor").count().where("count > 1"))
+    places = distinct.join(mixed, "anchor").groupBy(F.col("first").alias("id")).agg(F.collect_list(F.struct(*key, "place")).alias("places"))
+    unlike = scratch.save(_contexts(texts, places, length, with_bytes=True).select(*key, F.col("id").alias("first"), "context"))
+    tasks = -(-unlike.count() // CONTEXTS_PER_TASK) or 1
 
     def scan(group: pa.Table) -> pa.Table:
-        texts = group.column("context").to_pylist()
-        first, last = group.column("first").to_numpy(), group.column("last").to_numpy()
-        owner, start, end = merge_spans(*maximal_repeats(texts, length).spans(first))
-        # A context that several documents share is a repeat by itself, for all but the first of them.
-        shared = np.flatnonzero(first < last)
-        whole = np.array([len(t) for t in texts])[shared]
-        rows = pa.array(np.append(owner, shared))
-        return pa.table({
-            "anchor": group.column("anchor").take(rows), "context_hash": group.column("context_hash").take(rows),
-            "start": np.append(start, np.zeros_like(whole)), "end": np.append(end, whole),
-            "after": pa.array(np.append(first[owner], first[shared]), mask=np.append(np.ones(len(owner), bool), np.zeros(len(shared), bool))),
-        }).filter(pc.greater_equal(np.append(end - start, whole), length))
+        owner, start, end = merge_spans(*maximal_repeats(group.column("context").to_pylist(), length).spans(group.column("first").to_numpy()))
+        rows = pa.array(owner)
+        return pa.table({"anchor": group.column("anchor").take(rows), "context_hash": group.column("context_hash").take(rows), "start": start, "end": end})
 
+    crowded = mixed.where(F.col("count") > CONTEXTS_PER_TASK).select("anchor")
     any_crowded = not crowded.isEmpty()
-    few = distinct.join(F.broadcast(crowded), "anchor", "left_anti") if any_crowded else distinct
-    found = (
+    few = unlike.join(F.broadcast(crowded), "anchor", "left_anti") if any_crowded else unlike
+    found = scratch.save(
         few.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks))).groupBy("task")
-        .applyInArrow(scan, "anchor long, context_hash long, start long, end long, after long")
+        .applyInArrow(scan, "anchor long, context_hash long, start long, end long")
     )
-    found = scratch.save(found)
-    if not any_crowded:
-        return found
-    # Written one after the other, so that the shuffle files of both never lie on disk together.
-    return found.union(scratch.save(_crowded_repeats(distinct.join(F.broadcast(crowded), "anchor", "left_semi"), length)))
+    if any_crowded:
+        # Written one after the other, so that the shuffle files of both never lie on disk together.
+        found = found.union(scratch.save(_crowded_repeats(unlike.join(F.broadcast(crowded), "anchor", "left_semi"), length)))
+    scratch.drop(unlike)
+    return found.withColumn("after", F.lit(None).cast(whole.schema["after"].dataType)).union(whole)
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
@@ -250,14 +263,17 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     given = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     given = given.withColumn("text_hash", F.xxhash64("text"))
     texts = given.where(F.col("id").isNotNull())
+    places = _shared_places(texts, length, scratch)
     # With the anchor, the hash tells 128 bits of a context, so the occurrences can do without its bytes.
-    shared, crowded = _shared_anchors(texts, length, scratch)
-    contexts = scratch.save(_contexts(texts, shared, length).withColumn("context_hash", F.xxhash64("context")))
-    spans = (
-        contexts.drop("context").join(_repeats(contexts, crowded, length, scratch), ["anchor", "context_hash"]).where("after is null or after < id")
+    contexts = scratch.save(_contexts(texts, places, length))
+    scratch.drop(places)
+    spans = scratch.save(
+        contexts.select("id", "text_hash", "low", "anchor", "context_hash").join(_repeats(texts, contexts, length, scratch), ["anchor", "context_hash"])
+        .where("after is null or after < id")
         .select("id", "text_hash", F.struct((F.col("low") + F.col("start")).alias("start"), (F.col("low") + F.col("end")).alias("end")).alias("span"))
         .groupBy("id", "text_hash").agg(F.collect_list("span").alias("spans"))
     )
+    scratch.drop(contexts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

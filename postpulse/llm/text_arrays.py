@@ -14,7 +14,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+#: Small enough for a block's hashes to stay in a core's cache.
+BLOCK_BYTES = 1 << 18
 
 
 @dataclass
@@ -67,7 +68,7 @@ LOWER_BYTE_CODES[65:91] = BYTE_CODES[97:123]
 BASE = 0xD6E8FEB86659FD93
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     up = np.full(size, BASE, np.uint64)

@@ -104,6 +104,22 @@ def test_no_task_holds_all_surroundings_of_a_shared_passage(make_docs, monkeypat
     assert all(len(spans) == 1 and spans[0].start <= 60 and spans[0].end >= 60 + len(passage) for spans in found.values())
 
 
+def test_only_the_edges_of_a_shared_passage_are_compared_by_bytes(make_docs, monkeypatch):
+    whole = repeated_passages.maximal_repeats
+
+    def at_most_twenty(texts, length):
+        assert len(texts) <= 20
+        return whole(texts, length)
+
+    monkeypatch.setattr(repeated_passages, "maximal_repeats", at_most_twenty)
+    rng = random.Random(6)
+    passage = rng.randbytes(3000).hex()
+    texts = [f"{rng.randbytes(30).hex()}{passage}{rng.randbytes(30).hex()}" for _ in range(2)]
+    found = {r.doc_id: r.removed for r in drop_repeated_passages(make_docs(texts)).collect()}
+    assert found[0] == []
+    assert [(60 - 5 <= run.start <= 60, 6060 <= run.end <= 6065) for run in found[1]] == [(True, True)]
+
+
 def test_repeated_lines_go_but_for_the_first(make_docs):
     line, other = "a line that is long enough to count", "something else that is long enough too"
     texts = [f"{line}\nshort", f"{other}\n{line}", line.replace("long", "lon") + "\nshort", None, "", line.replace("long", "wide"), f"{other}!\n{other}"]
